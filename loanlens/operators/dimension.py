@@ -1,0 +1,20 @@
+"""Joins against small dimension tables.
+
+A dimension (cities, states, institutions) is broadcast only after its row
+count is checked against a bound; beyond the bound the plain DataFrame is
+returned and Spark keeps a shuffle join, with adaptive execution free to
+re-plan.  The check reads at most ``max_rows + 1`` rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
