@@ -97,7 +97,7 @@ def text_month(s: Column | str) -> Column:
 
 def iso_date(s: Column | str) -> Column:
     """An ISO ``yyyy-MM-dd`` text as a date; NULL when it does not parse."""
-    return F.try_to_date(col(s), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(col(s), "yyyy-MM-dd")
 
 
 def count_where(predicate: Column) -> Column:

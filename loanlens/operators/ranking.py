@@ -47,40 +47,80 @@ def top_n_per_group(
     return df.withColumn(rank_col, F.row_number().over(w).cast("long")).where(F.col(rank_col) <= n)
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Number every row 1..N by ``order`` (which must end with a unique key).
-
-    The rows are sorted with a range-partitioned shuffle, tagged with their
-    partition and position, and checkpointed so both later uses see the
-    same partitioning.  Partition sizes (one row per partition, a bounded
-    table) give each partition's offset; that small table is broadcast and
-    added to the in-partition position.  No step holds more than one
-    partition of rows.
+def running_count(
+    df: DataFrame,
+    order: Sequence[Column],
+    by: Sequence[str] = (),
+    weights: dict[str, Column | str] | None = None,
+) -> DataFrame:
+    """Inclusive running sums of ``weights`` within groups of ``by`` in ``order``.
+
+    ``order`` must make rows unique within a group.  With no ``weights`` the
+    result gains ``row_number`` (1, 2, ... within the group).
+
+    How it scales: one range-partitioned sort on ``by + order`` (balanced by
+    sampling, so a group holding a third of all rows spreads over many
+    partitions), checkpointed so every later step sees the same partitions.
+    Per sort partition and group, the weight totals form a table of about
+    (partitions + groups) rows; a window over it gives each partition's
+    offset.  The running sum inside a partition is a window over that one
+    partition's rows only.  No task ever holds more than one sort partition.
     """
+    weights = weights or {"row_number": F.lit(1)}
     spark: SparkSession = df.sparkSession
     ensure_checkpoint_dir(spark)
+    w_cols = {f"_w_{name}": (F.col(c) if isinstance(c, str) else c) for name, c in weights.items()}
     tagged = (
-        df.orderBy(*order)
+        df.withColumns(w_cols)
+        .orderBy(*[F.col(b) for b in by], *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per sort partition: a window over it is small by construction.
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    first_pos = tagged.groupBy("_part").agg(F.min("_pos").alias("_first"))
-    bounds = F.broadcast(offsets.join(first_pos, "_part"))
-    return (
-        tagged.join(bounds, "_part")
-        .withColumn(rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long"))
-        .drop("_part", "_pos", "_offset", "_first")
+    keys = ["_part", *by]
+    part_totals = tagged.groupBy(*keys).agg(*[F.sum(w).alias(w) for w in w_cols])
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_totals.select(
+        *keys, *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(f"_off{w}") for w in w_cols]
+    )
+    within = Window.partitionBy(*keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    joined = tagged.join(offsets, keys)
+    out = joined.withColumns(
+        {name: (F.col(f"_off_w_{name}") + F.sum(f"_w_{name}").over(within)).cast("long") for name in weights}
     )
+    return out.drop("_part", "_pos", *w_cols, *[f"_off{w}" for w in w_cols])
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", by: Sequence[str] = ()) -> DataFrame:
+    """Number every row 1..N by ``order`` (within ``by`` groups), distributed."""
+    return running_count(df, order, by, {rank_col: F.lit(1)})
+
+
+def tie_ranks(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    descending: bool = True,
+    rank_col: str = "rank",
+    dense_col: str = "dense_rank",
+) -> DataFrame:
+    """SQL ``rank`` and ``dense_rank`` of ``value`` within ``by``, distributed.
+
+    Rows are first reduced to distinct ``(by, value)`` pairs with their row
+    counts (partial aggregation collapses a value shared by very many rows),
+    the pairs get running counts, and the ranks are joined back on the pair.
+    rank = rows with a strictly better value + 1; dense rank = distinct
+    better values + 1.
+    """
+    v = F.col(value)
+    pairs = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_ties"))
+    ranked = running_count(
+        pairs,
+        [v.desc() if descending else v.asc()],
+        by,
+        {"_through": "_ties", dense_col: F.lit(1)},
+    ).withColumn(rank_col, F.col("_through") - F.col("_ties") + 1)
+    return df.join(ranked.select(*by, value, rank_col, dense_col), [*by, value])
 
 
 def equal_count_bucket(rank: Column | str, total: Column | str, buckets: int) -> Column:
