@@ -64,6 +64,5 @@ def month_spine(counts: DataFrame, month: str = "month") -> DataFrame:
     Built from the two ends with ``sequence``/``explode`` in one small task.
     """
     ends = counts.agg(F.min(month_index(month)).alias("_lo"), F.max(month_index(month)).alias("_hi"))
-    return ends.where(F.col("_lo").isNotNull()).select(
-        month_of_index(F.explode(F.sequence("_lo", "_hi"))).alias(month)
-    )
+    idx = ends.where(F.col("_lo").isNotNull()).select(F.explode(F.sequence("_lo", "_hi")).alias("_i"))
+    return idx.select(month_of_index("_i").alias(month))
