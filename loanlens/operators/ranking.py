@@ -137,3 +137,33 @@ def equal_count_bucket(rank: Column | str, total: Column | str, buckets: int) ->
     return F.when(r <= big_rows, F.floor((r - 1) / (size + 1)) + 1).otherwise(
         extra + F.floor((r - 1 - big_rows) / F.when(size > 0, size)) + 1
     ).cast("long")
+
+
+def count_decreases(df: DataFrame, order: str, value: str) -> DataFrame:
+    """One row: rows checked and rows whose ``value`` is below the previous row's.
+
+    "Previous" follows ``order`` (unique).  The sorted rows are split over
+    range partitions: steps inside a partition are compared by a window over
+    that partition, steps across partition boundaries through a table of
+    each partition's first and last value (one row per partition).
+    """
+    spark: SparkSession = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    tagged = (
+        df.select(order, value)
+        .orderBy(order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    v = F.col(value)
+    inside = Window.partitionBy("_part").orderBy("_pos")
+    within = tagged.select((v < F.lag(v).over(inside)).alias("_b")).agg(F.count_if("_b").alias("_d"))
+    ends = tagged.groupBy("_part").agg(F.min_by(v, F.col("_pos")).alias("_first"), F.max_by(v, F.col("_pos")).alias("_last"))
+    # One row per sort partition.
+    across = ends.select((F.col("_first") < F.lag("_last").over(Window.orderBy("_part"))).alias("_b")).agg(
+        F.count_if("_b").alias("_d")
+    )
+    steps = within.unionByName(across).agg(F.sum("_d").cast("long").alias("decreases"))
+    rows = tagged.agg(F.count(F.lit(1)).cast("long").alias("rows_checked"))
+    return rows.select("rows_checked", steps.scalar().alias("decreases"))
