@@ -38,7 +38,7 @@ def save(df: DataFrame, schema: str | None, table: str, fmt: str = "parquet") ->
 
 
 def table_exists(spark: SparkSession, schema: str | None, table: str) -> bool:
-    return spark.catalog.tableExists(table, schema) if schema else spark.catalog.tableExists(table)
+    return spark.catalog.tableExists(f"{schema}.{table}" if schema else table)
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:
