@@ -215,6 +215,17 @@ def investigation_setup(spark: SparkSession, folder: str, schema: str = GEN_SCHE
     return _ready_rows(spark, schema, expected, exact=False).select(F.lit(schema).alias("schema_name"), "*")
 
 
+def gen_tutorial_book(spark: SparkSession, folder: str, n: int | None = None,
+                      seed: int = synthetic.SEED, as_of: dt.date = synthetic.AS_OF) -> DataFrame:
+    """Generated tutorial loans over the folder's cities, as many as its tutorial loans.
+
+    Nothing is written; :func:`tutorial_setup` writes the whole book.
+    """
+    n = n or read_table(spark, folder, "tutorial_loans").count()
+    _, book_loans = synthetic.tutorial_book(spark, n, read_table(spark, folder, "tutorial_cities"), seed, as_of)
+    return book_loans
+
+
 def tutorial_setup(spark: SparkSession, folder: str, schema: str = TUTORIAL_SCHEMA, n: int | None = None,
                    seed: int = synthetic.SEED, as_of: dt.date = synthetic.AS_OF) -> DataFrame:
     """Build the tutorial book over the folder's states and cities, write it, expose short names.
