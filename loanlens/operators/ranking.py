@@ -123,14 +123,14 @@ def tie_ranks(
     return df.join(ranked.select(*by, value, rank_col, dense_col), [*by, value])
 
 
-def equal_count_bucket(rank: Column | str, total: Column | str, buckets: int) -> Column:
+def equal_count_bucket(rank: Column | str, total: Column | str | int, buckets: int) -> Column:
     """Bucket 1..``buckets`` of a 1-based ``rank`` among ``total`` rows.
 
     Same split as SQL ``ntile``: the first ``total % buckets`` buckets hold
     one row more than the others.
     """
     r = F.col(rank) if isinstance(rank, str) else rank
-    n = F.col(total) if isinstance(total, str) else total
+    n = F.col(total) if isinstance(total, str) else F.lit(total) if isinstance(total, int) else total
     size = F.floor(n / buckets).cast("long")
     extra = (n % buckets).cast("long")
     big_rows = extra * (size + 1)

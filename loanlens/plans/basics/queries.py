@@ -39,6 +39,7 @@ from loanlens.functions.columns import (
 from loanlens.operators.dimension import bounded_broadcast
 from loanlens.operators.periods import following, previous, remaining_sum, running_sum, total
 from loanlens.operators.ranking import equal_count_bucket, global_rank, tie_ranks, top_k, top_n_per_group
+from loanlens.operators.statistics import fetch_one
 from loanlens.sources import catalog
 from loanlens.sources.book import Book
 from loanlens.sources.tables import INVESTIGATION_TABLES, read_table
@@ -200,7 +201,8 @@ def brackets_above_average(spark: SparkSession, folder: str) -> DataFrame:
     """Income brackets whose borrowers borrow more, on average, than all borrowers.
 
     A chain of steps: per-borrower totals, per-bracket totals, book-wide
-    totals, and the comparison, made exactly as integer cross-products.
+    totals over the bracket rows, and the comparison, made exactly as
+    cross-products of integers and two-place decimals.
     """
     b = Book(spark, folder)
     per_borrower = b.loans("customer_id", "loan_amount").groupBy("customer_id").agg(
@@ -210,30 +212,30 @@ def brackets_above_average(spark: SparkSession, folder: str) -> DataFrame:
     per_bracket = with_bracket.groupBy("income_bracket").agg(
         F.count(F.lit(1)).alias("borrowers"), F.sum("borrowed").alias("total_borrowed")
     )
-    book = with_bracket.agg(F.count(F.lit(1)).alias("n"), F.sum("borrowed").alias("s"))
-    n, s = book.select("n").scalar(), book.select("s").scalar()
-    return per_bracket.where(
-        F.col("total_borrowed").cast("decimal(38,2)") * n > s.cast("decimal(38,2)") * F.col("borrowers")
+    # One row per bracket, so the book-wide totals are a window over a few rows.
+    with_book = per_bracket.withColumns({"_n": total("borrowers"), "_s": total("total_borrowed")})
+    return with_book.where(
+        F.col("total_borrowed").cast("decimal(38,2)") * F.col("_n") > F.col("_s").cast("decimal(38,2)") * F.col("borrowers")
     ).select("income_bracket", "borrowers", F.col("total_borrowed").cast(MONEY).alias("total_borrowed"))
 
 
 def loans_above_average(spark: SparkSession, folder: str) -> DataFrame:
     """Loans strictly larger than the average loan (uncorrelated scalar subquery)."""
     loans = Book(spark, folder).loans("customer_id", "loan_amount")
-    stats = loans.agg(F.sum(money("loan_amount")).alias("s"), F.count(F.lit(1)).alias("n"))
-    s, n = stats.select("s").scalar(), stats.select("n").scalar()
-    return loans.where(money("loan_amount").cast("decimal(38,2)") * n > s).select(
+    s, n = fetch_one(loans.agg(F.sum(money("loan_amount")), F.count(F.lit(1))))
+    return loans.where(money("loan_amount").cast("decimal(38,2)") * F.lit(n) > F.lit(s)).select(
         "loan_id", "customer_id", "loan_amount"
     )
 
 
 def status_share_of_loans(spark: SparkSession, folder: str) -> DataFrame:
-    """Loans per status and their percentage of all loans (scalar count as denominator)."""
-    loans = Book(spark, folder).loans("loan_status")
-    all_loans = loans.agg(F.count(F.lit(1))).scalar()
-    return loans.groupBy("loan_status").agg(F.count(F.lit(1)).alias("loans")).select(
-        "loan_status", "loans", pct("loans", all_loans).alias("share_pct")
-    )
+    """Loans per status and their percentage of all loans.
+
+    The denominator is the total over the grouped rows (one per status), so
+    the loans are read once rather than once more for a separate count.
+    """
+    per = Book(spark, folder).loans("loan_status").groupBy("loan_status").agg(F.count(F.lit(1)).alias("loans"))
+    return per.select("loan_status", "loans", pct("loans", total("loans")).alias("share_pct"))
 
 
 def repeat_borrowers(spark: SparkSession, folder: str) -> DataFrame:
@@ -541,7 +543,8 @@ def income_quintiles(spark: SparkSession, folder: str) -> DataFrame:
     """Borrowers cut into five equal-count groups by income, with each group's range."""
     people = Book(spark, folder).customers("annual_income")
     ranked = global_rank(people, [F.asc("annual_income"), F.asc("customer_id")], "_r")
-    n = people.agg(F.count(F.lit(1))).scalar()
+    # Counted from the ranking's checkpoint, not by reading the customers again.
+    (n,) = fetch_one(ranked.agg(F.count(F.lit(1))))
     return (
         ranked.withColumn("quintile", equal_count_bucket("_r", n, 5))
         .groupBy("quintile")

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.operators.statistics import fetch_one
 from loanlens.plans.portfolio import reports as portfolio
 from loanlens.plans.quality import checks as quality
 from loanlens.plans.risk import reports as risk
@@ -112,11 +113,12 @@ def loan_book_load(spark: SparkSession, folder: str, schema: str = CLEAN_SCHEMA)
     for table in ("customers", "loans"):
         raw = read_table(spark, folder, table)
         written = catalog.save(raw.distinct(), schema, table)
-        rows_read = raw.agg(F.count(F.lit(1))).scalar()
+        (rows_read,) = fetch_one(raw.agg(F.count(F.lit(1))))
+        rows_read = F.lit(rows_read).cast("long")
         frames.append(
             written.agg(F.count(F.lit(1)).cast("long").alias("rows_written")).select(
                 F.lit(table).alias("table_name"),
-                rows_read.cast("long").alias("rows_read"),
+                rows_read.alias("rows_read"),
                 "rows_written",
                 (rows_read - F.col("rows_written")).cast("long").alias("copies_dropped"),
             )

@@ -18,6 +18,7 @@ from loanlens.functions.columns import count_where, crores, money, month_key, pc
 from loanlens.operators.dimension import bounded_broadcast
 from loanlens.operators.periods import month_index, month_of_index, month_spine, previous, running_sum, total
 from loanlens.operators.ranking import global_rank
+from loanlens.operators.statistics import fetch_one
 from loanlens.sources.book import Book
 
 
@@ -40,10 +41,6 @@ def full_ranking(loans: DataFrame) -> DataFrame:
     )
 
 
-def _int_div(a: Column, b: Column | int) -> Column:
-    return F.call_function("div", a, F.lit(b) if isinstance(b, int) else b)
-
-
 def top_fraction(loans: DataFrame, fraction: float = 0.1) -> DataFrame:
     """Borrowers at or above the exact (1 - fraction) percentile of totals.
 
@@ -54,18 +51,25 @@ def top_fraction(loans: DataFrame, fraction: float = 0.1) -> DataFrame:
     """
     q = 1 - Fraction(str(fraction))
     totals = borrower_totals(loans).select("customer_id", F.col("_total").cast("double").alias("total_loan_amount"))
+    # The ranking checkpoints the totals; the count, the two order statistics
+    # and the final filter all read that snapshot, and the loans are
+    # aggregated once.
     ranked = global_rank(totals, [F.asc("total_loan_amount"), F.asc("customer_id")], "_pos1")
-    n = totals.agg(F.count(F.lit(1)).alias("n")).scalar()
-    scaled = (n - 1) * q.numerator
-    lo_pos = _int_div(scaled, q.denominator)
-    rem = scaled - lo_pos * q.denominator
-    hi_pos = F.when(rem > 0, lo_pos + 1).otherwise(lo_pos)
-    ends = ranked.where((F.col("_pos1") == lo_pos + 1) | (F.col("_pos1") == hi_pos + 1)).agg(
-        F.min("total_loan_amount").alias("lo"), F.max("total_loan_amount").alias("hi")
+    (n,) = fetch_one(ranked.agg(F.count(F.lit(1))))
+    if n == 0:
+        return ranked.where(F.lit(False)).select("customer_id", "total_loan_amount", F.lit(None).cast("double").alias("cut_value"))
+    lo_pos, rem = divmod((n - 1) * q.numerator, q.denominator)
+    hi_pos = lo_pos + 1 if rem > 0 else lo_pos
+    lo, hi = fetch_one(
+        ranked.where(F.col("_pos1").isin(lo_pos + 1, hi_pos + 1)).agg(
+            F.min("total_loan_amount"), F.max("total_loan_amount")
+        )
+    )
+    # Same operations, in the same order, as the SQL definition of the cut.
+    cut = lo + (hi - lo) * (float(rem) / float(q.denominator))
+    return ranked.where(F.col("total_loan_amount") >= F.lit(cut)).select(
+        "customer_id", "total_loan_amount", F.lit(cut).alias("cut_value")
     )
-    frac = rem.cast("double") / F.lit(float(q.denominator))
-    cut = ends.select((F.col("lo") + (F.col("hi") - F.col("lo")) * frac).alias("cut")).scalar()
-    return totals.where(F.col("total_loan_amount") >= cut).select("customer_id", "total_loan_amount", cut.alias("cut_value"))
 
 
 def top_fraction_approx(loans: DataFrame, fraction: float = 0.1, accuracy: int = 10_000) -> DataFrame:
@@ -77,7 +81,8 @@ def top_fraction_approx(loans: DataFrame, fraction: float = 0.1, accuracy: int =
     the cut.
     """
     totals = borrower_totals(loans).select("customer_id", F.col("_total").cast("double").alias("total_loan_amount"))
-    cut = totals.agg(F.percentile_approx("total_loan_amount", 1 - fraction, accuracy)).scalar()
+    (cut,) = fetch_one(totals.agg(F.percentile_approx("total_loan_amount", 1 - fraction, accuracy)))
+    cut = F.lit(cut).cast("double")
     return totals.where(F.col("total_loan_amount") >= cut).select("customer_id", "total_loan_amount", cut.alias("cut_value"))
 
 

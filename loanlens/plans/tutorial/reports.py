@@ -21,6 +21,7 @@ from loanlens.operators.ranking import (
     top_k,
     top_n_per_group,
 )
+from loanlens.operators.statistics import fetch_one
 from loanlens.sources.tables import read_table
 
 
@@ -129,10 +130,8 @@ def borrower_totals(loans: DataFrame, customers: DataFrame, *customer_cols: str)
 
 def _above_mean(totals: DataFrame) -> DataFrame:
     """Borrowers strictly above the mean total, compared exactly as integers."""
-    stats = totals.agg(F.sum("total_loan_amount").alias("s"), F.count(F.lit(1)).alias("n"))
-    s = stats.select("s").scalar()
-    n = stats.select("n").scalar()
-    return totals.where(F.col("total_loan_amount").cast("decimal(38,0)") * n > s)
+    s, n = fetch_one(totals.agg(F.sum("total_loan_amount"), F.count(F.lit(1))))
+    return totals.where(F.col("total_loan_amount").cast("decimal(38,0)") * F.lit(n) > F.lit(s))
 
 
 def customers_above_average(loans: DataFrame, customers: DataFrame, n: int = 20) -> DataFrame:
@@ -196,7 +195,8 @@ def customer_amount_quartiles(loans: DataFrame, customers: DataFrame, buckets: i
     """All borrowers cut into ``buckets`` equal-count groups, largest totals first."""
     totals = borrower_totals(loans, customers).select("customer_id", "total_loan_amount")
     ranked = global_rank(totals, [F.desc("total_loan_amount"), F.asc("customer_id")], "_rank")
-    n = totals.agg(F.count(F.lit(1))).scalar()
+    # Counted from the ranking's checkpoint, not by aggregating the loans again.
+    (n,) = fetch_one(ranked.agg(F.count(F.lit(1))))
     return ranked.select(
         "customer_id", "total_loan_amount", equal_count_bucket("_rank", n, buckets).alias("quartile")
     )

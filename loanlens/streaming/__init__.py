@@ -1,0 +1,5 @@
+"""Incremental jobs.
+
+There are none: both loan books are delivered as whole tables and every
+report is recomputed from a snapshot (see :mod:`loanlens.plans.studies`).
+"""
