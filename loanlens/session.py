@@ -13,13 +13,23 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app: str = "loanlens", **conf: str) -> SparkSession:
-    """A session with the settings the jobs are tuned for."""
+    """A session with the settings the jobs are tuned for.
+
+    On a cluster, pass a generous ``spark.sql.shuffle.partitions`` (for a
+    100 TB book, several thousand): adaptive execution merges partitions
+    that turn out small and splits skewed join partitions, but it cannot
+    split a partition that was too large to begin with.
+    """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Coalesce shuffle output towards the advisory size rather than
+        # keeping as many small partitions as there are cores.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
