@@ -2,7 +2,7 @@
 
 Beside a report's code, a ``<query>.sql`` file states the same result in
 plain SQL over tables registered under their own names; the test suite runs
-it in DuckDB and compares.  :func:`reference_sql` finds it by query name.
+it in DuckDB and compares.  :func:`query_sql` finds it by query name.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str | None:
+def query_sql(name: str) -> str | None:
     """The SQL statement that defines query ``name``, if one is kept."""
     hits = sorted(_HERE.glob(f"*/{name}.sql"))
     return hits[0].read_text() if hits else None
 
 
-def reference_sql_names() -> list[str]:
+def query_sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*/*.sql"))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.plans import reference_sql
+from loanlens.plans import query_sql
 from loanlens.plans.basics import queries as q
 from loanlens.sources.book import Book
 from tests.conftest import sf_dir
@@ -75,7 +75,7 @@ CASES = [
 @pytest.mark.parametrize("job,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, job, ordered, scale):
     folder = sf_dir(scale)
-    ok, why = compare(job(spark, folder), reference_sql(job.__name__), folder, ordered)
+    ok, why = compare(job(spark, folder), query_sql(job.__name__), folder, ordered)
     assert ok, why
 
 

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.plans import reference_sql
+from loanlens.plans import query_sql
 from loanlens.plans.quality.checks import loan_book_audit
 from loanlens.plans.setup import jobs
 from loanlens.sources import faults, synthetic
@@ -21,7 +21,7 @@ N = 100_000
 ])
 def test_matches_sql(spark, scale, name, job):
     folder = sf_dir(scale)
-    ok, why = compare(job(spark, folder), reference_sql(name), folder, False)
+    ok, why = compare(job(spark, folder), query_sql(name), folder, False)
     assert ok, why
 
 

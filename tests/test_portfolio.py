@@ -1,6 +1,6 @@
 import pytest
 
-from loanlens.plans import reference_sql
+from loanlens.plans import query_sql
 from loanlens.plans.portfolio import reports as p
 from tests.conftest import sf_dir
 from tests.oracle import compare
@@ -19,5 +19,5 @@ CASES = [
 @pytest.mark.parametrize("name,job,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, scale, name, job, ordered):
     folder = sf_dir(scale)
-    ok, why = compare(job(spark, folder), reference_sql(name), folder, ordered)
+    ok, why = compare(job(spark, folder), query_sql(name), folder, ordered)
     assert ok, why

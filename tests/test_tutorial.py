@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.plans import reference_sql
+from loanlens.plans import query_sql
 from loanlens.plans.tutorial import reports as t
 from loanlens.sources.tables import read_table
 from tests.conftest import sf_dir
@@ -46,7 +46,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, scale, name, job, ordered):
     folder = sf_dir(scale)
-    ok, why = compare(job(spark, folder), reference_sql(name), folder, ordered)
+    ok, why = compare(job(spark, folder), query_sql(name), folder, ordered)
     assert ok, why
 
 
