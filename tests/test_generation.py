@@ -146,3 +146,34 @@ def test_tutorial_setup_sizes_are_exact(spark):
     bad = loans.where((F.col("loan_status") == "Defaulted") != F.col("default_date").isNotNull()).count()
     assert bad == 0
     assert spark.table("customers").select("full_name").distinct().count() <= 100
+
+
+def test_generated_tutorial_loans_follow_their_rules(spark):
+    folder = sf_dir("sf0.01")
+    want = read_table(spark, folder, "tutorial_loans").count()
+    rows = jobs.gen_tutorial_book(spark, folder).collect()
+    assert len(rows) == want
+    assert len({r.loan_id for r in rows}) == want
+    assert all(1 <= r.customer_id <= want for r in rows)
+    assert all(50_000 <= r.loan_amount <= 2_000_000 for r in rows)
+    assert all(r.tenure_months in synthetic.TENURES for r in rows)
+    # The instalment is the amount spread evenly over the tenure, to the paisa.
+    assert all(abs(r.monthly_emi - r.loan_amount / r.tenure_months) <= 0.005 + 1e-9 for r in rows)
+    assert all((r.loan_status == "Defaulted") == (r.default_date is not None) for r in rows)
+    assert all(r.default_date is None or r.default_date > r.disbursement_date for r in rows)
+    shares = {s: sum(r.loan_status == s for r in rows) / want for s, _ in synthetic.TUTORIAL_STATUS}
+    for s, w in synthetic.TUTORIAL_STATUS:
+        assert abs(shares[s] - w / 100) < 0.03, s
+
+
+def test_generated_tutorial_loans_do_not_depend_on_partitioning(spark):
+    folder = sf_dir("sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    runs = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            runs.append(sorted(map(tuple, jobs.gen_tutorial_book(spark, folder, n=3000).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert runs[0] == runs[1]
