@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions import bands
-from loanlens.functions.columns import count_where, crores, lakhs, money, pct, round_ratio
-from loanlens.functions.columns import LAKH
+from loanlens.functions.columns import LAKH, count_where, crores, money, pct, round_ratio
 from loanlens.operators.periods import total
 from loanlens.sources.book import Book
 

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from loanlens.plans import query_sql
 from loanlens.plans.quality import checks as q
