@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from loanlens.functions import draws as D
 from loanlens.operators.dimension import bounded_broadcast
 from loanlens.operators.ranking import global_rank
+from loanlens.operators.statistics import fetch_one
 
 AS_OF = dt.date(2024, 7, 15)
 SEED = 42
@@ -114,7 +115,7 @@ def cities(states: DataFrame, n: int = 45) -> DataFrame:
             (F.row_number().over(Window.orderBy("state_id")) - 1).alias("_slot"),
         )
     )
-    n_states = states.agg(F.count(F.lit(1))).scalar()
+    (n_states,) = fetch_one(states.agg(F.count(F.lit(1))))
     ids = states.sparkSession.range(1, n + 1).select(F.col("id").alias("city_id"))
     placed = ids.withColumn("_slot", F.pmod(F.col("city_id") - 1, n_states))
     return placed.join(st, "_slot").select(
@@ -263,9 +264,10 @@ def loans(
     """
     k = F.col("loan_id")
     people = _indexed(customer_table.select("customer_id", "income_bracket"), "customer_id", "_cidx")
-    n_people = customer_table.agg(F.count(F.lit(1))).scalar()
+    # Counted from the index's checkpoint, not by collapsing the customers again.
+    (n_people,) = fetch_one(people.agg(F.count(F.lit(1))))
     schools = _indexed(institution_table.select("institution_id"), "institution_id", "_iidx")
-    n_schools = institution_table.agg(F.count(F.lit(1))).scalar()
+    (n_schools,) = fetch_one(schools.agg(F.count(F.lit(1))))
     base = spark.range(1, n + 1, 1, partitions).select(F.col("id").alias("loan_id"))
     drawn = base.select(
         "loan_id",
@@ -366,7 +368,7 @@ def tutorial_book(
     tenure without interest.
     """
     k = F.col("id")
-    n_cities = city_table.agg(F.count(F.lit(1))).scalar()
+    (n_cities,) = fetch_one(city_table.agg(F.count(F.lit(1))))
     places = bounded_broadcast(global_rank(city_table.select("city_id"), [F.asc("city_id")], "_cidx"))
     people = (
         spark.range(1, n + 1)
