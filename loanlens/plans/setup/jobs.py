@@ -206,7 +206,6 @@ def investigation_setup(spark: SparkSession, folder: str, schema: str = GEN_SCHE
     n_loans = n_loans or _distinct_count(b.raw("loans"), "loan_id")
     states, cities, inst = b.raw("dim_state"), b.raw("dim_city"), b.raw("institutions")
     catalog.ensure_schema(spark, schema, "Generated investigation book")
-    catalog.drop_tables(spark, schema, INVESTIGATION_TABLES)
     tables = build_investigation_book(spark, states, cities, inst, n_customers, n_loans, seed, as_of)
     for name in INVESTIGATION_TABLES:
         catalog.save(tables[name], schema, name)
@@ -238,7 +237,6 @@ def tutorial_setup(spark: SparkSession, folder: str, schema: str = TUTORIAL_SCHE
     n = n or read_table(spark, folder, "tutorial_loans").count()
     names = ("tutorial_states", "tutorial_cities", "tutorial_customers", "tutorial_loans")
     catalog.ensure_schema(spark, schema, "Generated tutorial book")
-    catalog.drop_tables(spark, schema, names)
     people, book_loans = synthetic.tutorial_book(spark, n, city_rows, seed, as_of)
     written = {
         "states": catalog.save(states, schema, "tutorial_states"),

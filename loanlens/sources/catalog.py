@@ -7,8 +7,6 @@ format; any format Spark can write is accepted.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,12 +22,6 @@ def qualified(schema: str | None, table: str) -> str:
     return f"`{schema}`.`{table}`" if schema else f"`{table}`"
 
 
-def drop_tables(spark: SparkSession, schema: str | None, tables: Iterable[str]) -> None:
-    """Drop the named tables if they exist (idempotent reset)."""
-    for t in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(schema, t)}")
-
-
 def save(df: DataFrame, schema: str | None, table: str, fmt: str = "parquet") -> DataFrame:
     """Replace ``schema.table`` with ``df`` and return the written table."""
     name = qualified(schema, table)
