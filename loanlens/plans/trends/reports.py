@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.bands import CREDIT_SCORE, band, band_order
 from loanlens.functions.columns import count_where, crores, money, month_key, pct, pct_change, round_ratio
 from loanlens.operators.dimension import bounded_broadcast
 from loanlens.operators.periods import month_index, month_of_index, month_spine, previous, running_sum, total
@@ -348,6 +349,88 @@ def trend_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return trend_forecast(Book(spark, folder).loans("disbursement_date"))
 
 
+def vintage_curves(loans: DataFrame) -> DataFrame:
+    """Cumulative default rate of each monthly disbursement cohort by months on book.
+
+    Month ``m`` of a cohort counts its defaults dated up to the cohort month
+    plus ``m``; a default dated before its own disbursement (a known data
+    fault) therefore counts from month 0, and a default without a date is
+    not placed.  Each cohort runs from month 0 to the last month seen in the
+    book, so cohorts can be compared at equal age.
+
+    The work is one pass over the loans to per-cohort and per-(cohort,
+    month) counts; the curve grid has cohorts x months rows, a few
+    thousand at most, and its running sums are partitioned by cohort.
+    """
+    cohort = month_index(month_key("disbursement_date"))
+    dated = loans.select(
+        cohort.alias("_c"),
+        F.when(defaulted() & F.col("default_date").isNotNull(), month_index(month_key("default_date"))).alias("_d"),
+    )
+    sizes = dated.groupBy("_c").agg(
+        F.count(F.lit(1)).alias("loans"), F.max("_d").alias("_last_default")
+    )
+    (last,) = fetch_one(sizes.agg(F.greatest(F.max("_c"), F.max("_last_default"))))
+    if last is None:
+        return sizes.where(F.lit(False)).select(
+            month_of_index("_c").alias("cohort_month"), F.lit(0).cast("long").alias("months_on_book"), "loans",
+            F.lit(0).cast("long").alias("defaults_in_month"), F.lit(0).cast("long").alias("cumulative_defaults"),
+            F.lit(None).cast("double").alias("cumulative_default_rate_pct"),
+        )
+    by_month = (
+        dated.where(F.col("_d").isNotNull())
+        .groupBy("_c", F.greatest(F.col("_d") - F.col("_c"), F.lit(0)).alias("months_on_book"))
+        .agg(F.count(F.lit(1)).alias("defaults_in_month"))
+    )
+    grid = sizes.select("_c", "loans", F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("_c"))).alias("months_on_book"))
+    curve = grid.join(by_month, ["_c", "months_on_book"], "left").fillna(0, ["defaults_in_month"])
+    return curve.select(
+        month_of_index("_c").alias("cohort_month"),
+        F.col("months_on_book").cast("long").alias("months_on_book"),
+        "loans",
+        F.col("defaults_in_month").cast("long").alias("defaults_in_month"),
+        running_sum("defaults_in_month", "months_on_book", ["_c"]).cast("long").alias("cumulative_defaults"),
+    ).withColumn("cumulative_default_rate_pct", pct("cumulative_defaults", "loans"))
+
+
+def campaign_cohort_impact(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """Default rate of campaign-cohort borrowers against other borrowers of the same credit band.
+
+    Comparing within a credit band separates the campaign's own effect from
+    its borrowers' weaker scores.  Loans are reduced to one row per borrower
+    before the join; the rate gap is computed exactly and rounded once.
+    """
+    per = loans.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), count_where(defaulted()).alias("_d")
+    )
+    people = customers.select(
+        "customer_id",
+        band("cibil_score", CREDIT_SCORE).alias("score_band"),
+        F.col("campaign_flag").isNotNull().alias("_in"),
+    )
+    j = per.join(people, "customer_id")
+
+    def part(flag: bool, c: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_in") == flag, F.col(c))), F.lit(0)).cast("long")
+
+    g = j.groupBy("score_band").agg(
+        part(True, "_n").alias("campaign_loans"), part(True, "_d").alias("campaign_defaults"),
+        part(False, "_n").alias("other_loans"), part(False, "_d").alias("other_defaults"),
+    )
+    cn, cd, on, od = (F.col(c) for c in ("campaign_loans", "campaign_defaults", "other_loans", "other_defaults"))
+    return g.select(
+        "score_band",
+        "campaign_loans",
+        "campaign_defaults",
+        pct("campaign_defaults", "campaign_loans").alias("campaign_default_rate_pct"),
+        "other_loans",
+        "other_defaults",
+        pct("other_defaults", "other_loans").alias("other_default_rate_pct"),
+        # 100 * (cd/cn - od/on), exact, rounded once.
+        round_ratio((cd * on - od * cn) * F.lit(100), cn * on, 2).alias("rate_gap_pct"),
+    ).orderBy(band_order("score_band", CREDIT_SCORE))
+
+
 def default_rate_by_driver_job(spark: SparkSession, folder: str) -> DataFrame:
     b = Book(spark, folder)
     cols = ("customer_id", "institution_id", "disbursement_date", "loan_purpose", "loan_status")
@@ -362,3 +445,12 @@ def cumulative_customers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_currency_normalise(spark: SparkSession, folder: str) -> DataFrame:
     return currency_normalise(Book(spark, folder).loans("program_type", "loan_amount"))
+
+
+def vintage_curves_job(spark: SparkSession, folder: str) -> DataFrame:
+    return vintage_curves(Book(spark, folder).loans("disbursement_date", "default_date", "loan_status"))
+
+
+def campaign_cohort_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    b = Book(spark, folder)
+    return campaign_cohort_impact(b.loans("customer_id", "loan_status"), b.customers("cibil_score", "campaign_flag"))

@@ -107,3 +107,29 @@ def test_empty_loan_table(spark, tmp_path):
     assert p.portfolio_status_distribution(spark, folder).count() == 0
     assert r.risk_by_credit_score(spark, folder).count() == 0
     assert t.time_default_trend(spark, folder).count() == 0
+
+
+def test_vintage_curve_edges(spark, tmp_path):
+    from loanlens.plans.trends import reports as tr
+
+    loans = [
+        dict(disbursement_date=D(2023, 1, 15)),
+        # Defaulted two months on book.
+        dict(disbursement_date=D(2023, 1, 20), loan_status="Defaulted", default_date=D(2023, 3, 2)),
+        # Default dated before its own disbursement: counts from month 0.
+        dict(disbursement_date=D(2023, 1, 25), loan_status="Defaulted", default_date=D(2022, 12, 30)),
+        # Default without a date: not placed on the curve.
+        dict(disbursement_date=D(2023, 1, 28), loan_status="Defaulted", default_date=None),
+        dict(disbursement_date=D(2023, 4, 1)),
+    ]
+    folder = write_book(spark, str(tmp_path), loans, [{}])
+    got = sorted(rows(tr.vintage_curves_job(spark, folder)))
+    assert got == [
+        ("2023-01", 0, 4, 1, 1, 25.0),
+        ("2023-01", 1, 4, 0, 1, 25.0),
+        ("2023-01", 2, 4, 1, 2, 50.0),
+        ("2023-01", 3, 4, 0, 2, 50.0),
+        ("2023-04", 0, 1, 0, 0, 0.0),
+    ]
+    empty = write_book(spark, str(tmp_path / "empty"), [], [{}])
+    assert tr.vintage_curves_job(spark, empty).count() == 0

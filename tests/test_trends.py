@@ -19,6 +19,8 @@ CASES = [
     ("default_rate_by_driver", t.default_rate_by_driver_job, True),
     ("cumulative_customers", t.cumulative_customers_job, True),
     ("dq_currency_normalise", t.dq_currency_normalise, False),
+    ("vintage_curves", t.vintage_curves_job, False),
+    ("campaign_cohort_impact", t.campaign_cohort_impact_job, True),
 ]
 
 
