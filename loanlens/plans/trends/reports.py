@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.bands import CREDIT_SCORE, band, band_order
+from loanlens.functions.bands import CREDIT_SCORE, HEALTH, band, band_order
 from loanlens.functions.columns import count_where, crores, money, month_key, pct, pct_change, round_ratio
 from loanlens.operators.dimension import bounded_broadcast
 from loanlens.operators.periods import month_index, month_of_index, month_spine, previous, running_sum, total
@@ -305,6 +305,70 @@ def currency_normalise(loans: DataFrame, rate: int = DOLLAR_TO_RUPEE) -> DataFra
     return loans.select("loan_id", "program_type", "loan_amount", inr.alias("loan_amount_inr"))
 
 
+def portfolio_value_restated(loans: DataFrame, rate: int = DOLLAR_TO_RUPEE) -> DataFrame:
+    """One row: portfolio value as stored beside the value with dollar amounts in rupees.
+
+    The reports sum amounts as stored, so International loans (kept in
+    dollars) are undercounted.  This view restates the totals in rupees and
+    counts the loans behind the difference and the negative principals that
+    neither total corrects.  All sums are exact two-place decimals.
+    """
+    intl = F.col("program_type") == "International"
+    at_risk = F.col("loan_status").isin("Defaulted", "Overdue")
+    inr = F.when(intl, money("loan_amount") * F.lit(rate)).otherwise(money("loan_amount"))
+    agg = loans.agg(
+        F.count(F.lit(1)).cast("long").alias("total_loans"),
+        count_where(intl).alias("international_loans"),
+        count_where(F.col("loan_amount") < 0).alias("negative_principal_loans"),
+        F.sum(money("loan_amount")).alias("_stored"),
+        F.sum(inr).alias("_inr"),
+        F.sum(F.when(at_risk, inr)).alias("_risk"),
+    )
+    return agg.select(
+        "total_loans",
+        "international_loans",
+        "negative_principal_loans",
+        crores("_stored").alias("value_as_stored_cr"),
+        crores("_inr").alias("value_in_rupees_cr"),
+        F.when(F.col("total_loans") > 0, crores(F.coalesce("_risk", F.lit(0)))).alias("at_risk_value_in_rupees_cr"),
+    )
+
+
+def institution_scorecard(loans: DataFrame, institutions: DataFrame) -> DataFrame:
+    """Every institution: loans, defaults, default rate, timing, defaulted value and a risk grade.
+
+    The grade uses the portfolio health ladder on the institution's default
+    rate.  Institutions without loans stay listed with no rate or grade.
+    Loans are reduced to one row per institution before the (small) join.
+    """
+    dated = defaulted() & F.col("default_date").isNotNull()
+    per = loans.groupBy("institution_id").agg(
+        F.count(F.lit(1)).cast("long").alias("loans"),
+        count_where(defaulted()).alias("defaults"),
+        F.sum(F.when(dated, F.datediff("default_date", "disbursement_date"))).alias("_days"),
+        count_where(dated).alias("_dated"),
+        F.sum(F.when(defaulted(), money("loan_amount"))).alias("_amount"),
+    )
+    inst = institutions.select("institution_id", "institution_name", "institution_type", "placement_rate")
+    j = inst.join(per, "institution_id", "left")
+    rate = pct("defaults", "loans")
+    return (
+        j.select(
+            "institution_id",
+            "institution_name",
+            "institution_type",
+            "placement_rate",
+            F.coalesce("loans", F.lit(0)).cast("long").alias("loans"),
+            F.coalesce("defaults", F.lit(0)).cast("long").alias("defaults"),
+            rate.alias("default_rate_pct"),
+            round_ratio("_days", "_dated", 0).alias("avg_days_to_default"),
+            crores(F.coalesce("_amount", F.lit(0))).alias("defaulted_value_cr"),
+        )
+        .withColumn("risk_grade", band("default_rate_pct", HEALTH))
+        .orderBy(F.desc_nulls_last("default_rate_pct"), "institution_id")
+    )
+
+
 # Jobs over a book folder -------------------------------------------------------------
 
 
@@ -454,3 +518,13 @@ def vintage_curves_job(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_cohort_impact_job(spark: SparkSession, folder: str) -> DataFrame:
     b = Book(spark, folder)
     return campaign_cohort_impact(b.loans("customer_id", "loan_status"), b.customers("cibil_score", "campaign_flag"))
+
+
+def portfolio_value_restated_job(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolio_value_restated(Book(spark, folder).loans("program_type", "loan_status", "loan_amount"))
+
+
+def institution_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
+    b = Book(spark, folder)
+    cols = ("institution_id", "loan_status", "loan_amount", "disbursement_date", "default_date")
+    return institution_scorecard(b.loans(*cols), b.raw("institutions"))

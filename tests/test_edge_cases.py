@@ -133,3 +133,22 @@ def test_vintage_curve_edges(spark, tmp_path):
     ]
     empty = write_book(spark, str(tmp_path / "empty"), [], [{}])
     assert tr.vintage_curves_job(spark, empty).count() == 0
+
+
+def test_restated_value_and_scorecard(spark, tmp_path):
+    from loanlens.plans.trends import reports as tr
+
+    loans = [
+        # 10,000 dollars is 8,30,000 rupees.
+        dict(program_type="International", loan_amount=10_000.0, loan_status="Defaulted", default_date=D(2023, 3, 1)),
+        dict(loan_amount=-5_000.0),
+        dict(loan_amount=1_000_000.0),
+    ]
+    folder = write_book(spark, str(tmp_path), loans, [{}], [dict(institution_name="Busy"), dict(institution_name="Idle")])
+    assert rows(tr.portfolio_value_restated_job(spark, folder)) == [(3, 1, 1, 0.1, 0.18, 0.08)]
+    card = rows(tr.institution_scorecard_job(spark, folder))
+    # 1 default in 3 loans (33.33%), 45 days after disbursement; the idle institution has no rate.
+    assert card[0][:2] == (1, "Busy") and card[0][4:] == (3, 1, 33.33, 45.0, 0.0, "CRITICAL")
+    assert card[1][:2] == (2, "Idle") and card[1][4:] == (0, 0, None, None, 0.0, None)
+    empty = write_book(spark, str(tmp_path / "empty"), [], [{}])
+    assert rows(tr.portfolio_value_restated_job(spark, empty)) == [(0, 0, 0, None, None, None)]

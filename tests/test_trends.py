@@ -21,6 +21,8 @@ CASES = [
     ("dq_currency_normalise", t.dq_currency_normalise, False),
     ("vintage_curves", t.vintage_curves_job, False),
     ("campaign_cohort_impact", t.campaign_cohort_impact_job, True),
+    ("portfolio_value_restated", t.portfolio_value_restated_job, False),
+    ("institution_scorecard", t.institution_scorecard_job, True),
 ]
 
 
