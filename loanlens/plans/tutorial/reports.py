@@ -249,6 +249,27 @@ def top_defaulters_by_state(
     )
 
 
+def top_customers_by_state(
+    loans: DataFrame, customers: DataFrame, cities: DataFrame, states: DataFrame, n: int = 3
+) -> DataFrame:
+    """In each state, the ``n`` borrowers with the largest total borrowing, for targeted outreach.
+
+    Loans are summed per borrower before the join to names and places; the
+    per-state ranking keeps at most ``n`` rows per state from each map
+    partition before its shuffle.  Ties go to the lower customer id.
+    """
+    places = bounded_broadcast(cities.select("city_id", "state_id")).join(
+        bounded_broadcast(states.select("state_id", "state_name")), "state_id"
+    )
+    located = borrower_totals(loans, customers, "full_name", "city_id").join(F.broadcast(places), "city_id")
+    ranked = top_n_per_group(
+        located, ["state_name"], [F.desc("total_loan_amount"), F.asc("customer_id")], n, "state_rank"
+    )
+    return ranked.select("state_name", "customer_id", "full_name", "total_loan_amount", "state_rank").orderBy(
+        "state_name", "state_rank"
+    )
+
+
 def top_loans_by_segment(loans: DataFrame, customers: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` largest loans within each borrower income bracket."""
     joined = loans.select("loan_id", "customer_id", "loan_amount").join(
@@ -541,6 +562,11 @@ def top_defaulters_by_state_job(spark, folder):
     return top_defaulters_by_state(b.loans(), b.customers(), b.cities(), b.states())
 
 
+def top_customers_by_state_job(spark, folder):
+    b = TutorialBook(spark, folder)
+    return top_customers_by_state(b.loans(), b.customers(), b.cities(), b.states())
+
+
 def top_loans_by_segment_job(spark, folder):
     return top_loans_by_segment(*_lc(spark, folder))
 

@@ -21,6 +21,7 @@ CASES = [
     ("customers_over_threshold", t.customers_over_threshold_job, False),
     ("first_last_loan", t.first_last_loan_job, False),
     ("top_defaulters_by_state", t.top_defaulters_by_state_job, True),
+    ("top_customers_by_state", t.top_customers_by_state_job, True),
     ("top_loans_by_segment", t.top_loans_by_segment_job, True),
     ("cumulative_defaults", t.cumulative_defaults_job, True),
     ("cumulative_loan_count", t.cumulative_loan_count_job, True),
