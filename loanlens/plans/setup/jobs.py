@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions import draws as D
+from loanlens.session import ensure_checkpoint_dir
 from loanlens.sources import catalog, faults, synthetic
 from loanlens.sources.book import Book
 from loanlens.sources.tables import INVESTIGATION_TABLES, read_table
@@ -178,10 +179,18 @@ def _ready_rows(spark: SparkSession, schema: str, expected: list[tuple[str, int]
 def build_investigation_book(spark: SparkSession, states: DataFrame, cities: DataFrame, institutions: DataFrame,
                              n_customers: int, n_loans: int, seed: int = synthetic.SEED,
                              as_of: dt.date = synthetic.AS_OF) -> dict[str, DataFrame]:
-    """The five tables: customers and loans generated, scored before faults, then faulted."""
+    """The five tables: customers and loans generated, scored before faults, then faulted.
+
+    The scored loans are checkpointed once: the date faults count and rank
+    them before the table is written, and each of those reads would
+    otherwise generate the loans again, joins to borrowers and schools
+    included.  Customers are plain hash expressions over a range and are
+    cheaper to recompute than to store.
+    """
+    ensure_checkpoint_dir(spark)
     clean_customers = synthetic.customers(spark, n_customers, cities, seed, as_of)
     base = synthetic.loans(spark, n_loans, clean_customers, institutions, seed)
-    scored = scored_loans(base, clean_customers, cities, institutions, seed)
+    scored = scored_loans(base, clean_customers, cities, institutions, seed).checkpoint(eager=True)
     inst, cust, loans, _ = faults.value_faults(institutions, clean_customers, scored)
     loans, _ = faults.date_faults(loans, as_of, seed)
     cust = faults.null_faults(cust, seed=seed)
