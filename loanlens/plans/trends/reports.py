@@ -369,6 +369,68 @@ def institution_scorecard(loans: DataFrame, institutions: DataFrame) -> DataFram
     )
 
 
+def repeat_borrower_defaults(loans: DataFrame) -> DataFrame:
+    """Default rate of borrowers' first loans against their second and later loans.
+
+    A borrower's first loan is the earliest disbursement (ties by loan id),
+    found with a ``min_by`` aggregate: partial aggregation keeps a borrower
+    with a third of all loans from landing in one task, where a per-borrower
+    window would.  The first-loan ids are joined back on the unique loan id.
+    """
+    firsts = loans.groupBy("customer_id").agg(
+        F.min_by("loan_id", F.struct("disbursement_date", "loan_id")).alias("loan_id")
+    ).select("loan_id", F.lit(True).alias("_first"))
+    marked = loans.select("loan_id", "loan_status").join(firsts, "loan_id", "left")
+    kind = F.when(F.col("_first"), F.lit("first loan")).otherwise(F.lit("repeat loan"))
+    return (
+        marked.groupBy(kind.alias("loan_sequence"))
+        .agg(F.count(F.lit(1)).cast("long").alias("loans"), count_where(defaulted()).alias("defaulted_loans"))
+        .withColumn("default_rate_pct", pct("defaulted_loans", "loans"))
+        .orderBy("loan_sequence")
+    )
+
+
+def state_exposure_concentration(
+    loans: DataFrame, customers: DataFrame, cities: DataFrame, states: DataFrame
+) -> DataFrame:
+    """Each state's share of the book's exposure and its default rate, with the concentration index.
+
+    ``hhi`` is the Herfindahl-Hirschman index of exposure across states
+    (sum of squared percentage shares, 0 to 10,000), the same on every row.
+    Loans are summed per borrower before the join to places; every figure is
+    computed from exact paise totals and rounded once.
+    """
+    per = loans.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        count_where(defaulted()).alias("_d"),
+        F.sum(money("loan_amount")).alias("_v"),
+    )
+    places = bounded_broadcast(cities.select("city_id", "state_id")).join(
+        bounded_broadcast(states.select("state_id", "state_name")), "state_id"
+    )
+    by_state = (
+        per.join(customers.select("customer_id", "city_id"), "customer_id")
+        .join(F.broadcast(places), "city_id")
+        .groupBy("state_name")
+        .agg(F.sum("_n").cast("long").alias("loans"), F.sum("_d").cast("long").alias("defaulted_loans"),
+             F.sum("_v").alias("_v"))
+    )
+    # One row per state: the book totals are windows over a few dozen rows.
+    paise = (F.col("_v") * 100).cast("decimal(38,0)")
+    with_totals = by_state.withColumns({"_p": paise}).withColumns(
+        {"_tp": total("_p"), "_sq": total(F.col("_p") * F.col("_p"))}
+    )
+    return with_totals.select(
+        "state_name",
+        "loans",
+        "defaulted_loans",
+        pct("defaulted_loans", "loans").alias("default_rate_pct"),
+        crores("_v").alias("exposure_cr"),
+        round_ratio(F.col("_p") * 100, "_tp", 2).alias("exposure_share_pct"),
+        round_ratio(F.col("_sq") * 10000, F.col("_tp") * F.col("_tp"), 2).alias("hhi"),
+    ).orderBy(F.desc("exposure_share_pct"), "state_name")
+
+
 # Jobs over a book folder -------------------------------------------------------------
 
 
@@ -528,3 +590,14 @@ def institution_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
     b = Book(spark, folder)
     cols = ("institution_id", "loan_status", "loan_amount", "disbursement_date", "default_date")
     return institution_scorecard(b.loans(*cols), b.raw("institutions"))
+
+
+def repeat_borrower_defaults_job(spark: SparkSession, folder: str) -> DataFrame:
+    return repeat_borrower_defaults(Book(spark, folder).loans("customer_id", "disbursement_date", "loan_status"))
+
+
+def state_exposure_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
+    b = Book(spark, folder)
+    return state_exposure_concentration(
+        b.loans("customer_id", "loan_status", "loan_amount"), b.customers("city_id"), b.raw("dim_city"), b.raw("dim_state")
+    )

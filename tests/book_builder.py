@@ -16,14 +16,14 @@ CUSTOMER = dict(full_name="Test Borrower", gender="Female", age=30, city_id=1, a
 INSTITUTION = dict(institution_name="Test Institute", institution_type="Engineering", accreditation_grade="A",
                    placement_rate=80.0, established_year=2000, tier="Tier1")
 
-def write_book(spark, folder, loans, customers, institutions=None):
+def write_book(spark, folder, loans, customers, institutions=None, cities=None, states=None):
     """Write the five tables to ``folder``; ids are 1, 2, ... in list order."""
     tables = {
         "loans": [{**LOAN, "loan_id": i + 1, **r} for i, r in enumerate(loans)],
         "customers": [{**CUSTOMER, "customer_id": i + 1, **r} for i, r in enumerate(customers)],
         "institutions": [{**INSTITUTION, "institution_id": i + 1, **r} for i, r in enumerate(institutions or [{}])],
-        "dim_city": [dict(city_id=1, city_name="Testpur", state_id=1, tier_classification="Tier1")],
-        "dim_state": [dict(state_id=1, state_name="Teststate", region="North")],
+        "dim_city": cities or [dict(city_id=1, city_name="Testpur", state_id=1, tier_classification="Tier1")],
+        "dim_state": states or [dict(state_id=1, state_name="Teststate", region="North")],
     }
     for name, rows in tables.items():
         schema = SCHEMAS[name]

@@ -152,3 +152,30 @@ def test_restated_value_and_scorecard(spark, tmp_path):
     assert card[1][:2] == (2, "Idle") and card[1][4:] == (0, 0, None, None, 0.0, None)
     empty = write_book(spark, str(tmp_path / "empty"), [], [{}])
     assert rows(tr.portfolio_value_restated_job(spark, empty)) == [(0, 0, 0, None, None, None)]
+
+
+def test_first_loan_ties_go_to_the_lower_id(spark, tmp_path):
+    from loanlens.plans.trends import reports as tr
+
+    # Borrower 1: two loans on the same day (loan 1 is first, loan 2 defaults); borrower 2: one loan.
+    loans = [dict(customer_id=1, disbursement_date=D(2023, 5, 1)),
+             dict(customer_id=1, disbursement_date=D(2023, 5, 1), loan_status="Defaulted", default_date=D(2023, 9, 1)),
+             dict(customer_id=2, disbursement_date=D(2023, 6, 1))]
+    folder = write_book(spark, str(tmp_path), loans, [{}, {}])
+    assert rows(tr.repeat_borrower_defaults_job(spark, folder)) == [
+        ("first loan", 2, 0, 0.0), ("repeat loan", 1, 1, 100.0)
+    ]
+
+
+def test_concentration_index_extremes(spark, tmp_path):
+    from loanlens.plans.trends import reports as tr
+
+    cities = [dict(city_id=1, city_name="Apur", state_id=1, tier_classification="Tier1"),
+              dict(city_id=2, city_name="Bpur", state_id=2, tier_classification="Tier1")]
+    states = [dict(state_id=1, state_name="Astate", region="North"), dict(state_id=2, state_name="Bstate", region="South")]
+    even = write_book(spark, str(tmp_path / "even"), [dict(customer_id=1), dict(customer_id=2)],
+                      [dict(city_id=1), dict(city_id=2)], cities=cities, states=states)
+    got = rows(tr.state_exposure_concentration_job(spark, even))
+    assert [(x[0], x[5], x[6]) for x in got] == [("Astate", 50.0, 5000.0), ("Bstate", 50.0, 5000.0)]
+    one = write_book(spark, str(tmp_path / "one"), [dict(customer_id=1)], [dict(city_id=1)], cities=cities, states=states)
+    assert [(x[0], x[5], x[6]) for x in rows(tr.state_exposure_concentration_job(spark, one))] == [("Astate", 100.0, 10000.0)]

@@ -23,6 +23,8 @@ CASES = [
     ("campaign_cohort_impact", t.campaign_cohort_impact_job, True),
     ("portfolio_value_restated", t.portfolio_value_restated_job, False),
     ("institution_scorecard", t.institution_scorecard_job, True),
+    ("repeat_borrower_defaults", t.repeat_borrower_defaults_job, True),
+    ("state_exposure_concentration", t.state_exposure_concentration_job, True),
 ]
 
 
