@@ -106,9 +106,14 @@ def loan_book_load(spark: SparkSession, folder: str, schema: str = CLEAN_SCHEMA)
     """Load delivered customers and loans, collapse re-delivered copies, write clean tables.
 
     Columns are read with their declared types.  Faulty values are kept as
-    delivered.  Returns rows read, rows written and copies dropped per table.
+    delivered.  The dimension tables are copied alongside, so the schema is
+    a whole book that :class:`~loanlens.sources.book.CatalogBook` reads
+    without collapsing copies again.  Returns rows read, rows written and
+    copies dropped for customers and loans.
     """
     catalog.ensure_schema(spark, schema, "Clean loan book: one row per id")
+    for table in ("dim_state", "dim_city", "institutions"):
+        catalog.save(read_table(spark, folder, table), schema, table)
     frames = []
     for table in ("customers", "loans"):
         raw = read_table(spark, folder, table)

@@ -17,7 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.sources.tables import COPY_KEYS, read_table
+from loanlens.sources import catalog
+from loanlens.sources.tables import COPY_KEYS, SCHEMAS, read_table
 
 
 class Book:
@@ -48,3 +49,19 @@ class Book:
 
     def customers(self, *columns: str) -> DataFrame:
         return self.table("customers", columns or None)
+
+
+class CatalogBook(Book):
+    """The clean tables the load job wrote to a catalog schema.
+
+    They hold one row per id already, so no copy-collapsing shuffle runs.
+    Columns come back in their declared order and types, as from a folder.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str):
+        super().__init__(spark, folder=schema, distinct=True)
+        self.schema = schema
+
+    def raw(self, name: str) -> DataFrame:
+        df = self.spark.table(catalog.qualified(self.schema, name))
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])

@@ -54,3 +54,29 @@ def test_course_checks(spark):
     assert all(r.columns_ok and r.passed for r in rows.values())
     assert rows["Q2"].row_count == 4 and rows["Q2"].range_ok
     assert rows["Q6"].row_count == 15 and rows["E2"].row_count == 12
+
+
+def test_reports_over_the_clean_catalog_book_match_the_folder(spark):
+    from pyspark.sql import functions as F
+
+    from loanlens.plans.risk import reports as risk
+    from loanlens.plans.trends import reports as trends
+    from loanlens.sources.book import Book, CatalogBook
+
+    folder = sf_dir("odd")
+    jobs.loan_book_load(spark, folder, schema="clean_book_check")
+    clean, raw = CatalogBook(spark, "clean_book_check"), Book(spark, folder)
+    for b in (clean, raw):
+        assert b.loans().columns == raw.raw("loans").columns
+    got = risk.by_credit_score(risk.borrowers(clean.loans("customer_id", "loan_status", "loan_amount"), clean.customers("cibil_score")))
+    want = risk.risk_by_credit_score(spark, folder)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    got = trends.state_exposure_concentration(
+        clean.loans("customer_id", "loan_status", "loan_amount"), clean.customers("city_id"),
+        clean.raw("dim_city"), clean.raw("dim_state"),
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, trends.state_exposure_concentration_job(spark, folder).collect()))
+    # No copy-collapsing aggregate over the clean loans.
+    plan = clean.loans("loan_status").groupBy("loan_status").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") == 2
+    assert clean.loans().where(F.col("loan_id").isNull()).count() == 0
