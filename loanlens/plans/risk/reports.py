@@ -61,8 +61,8 @@ def _segment_rate(grouped_rows: DataFrame, keys, extra=()) -> DataFrame:
 def by_credit_score(b: DataFrame, as_published: bool = False) -> DataFrame:
     """Distinct borrowers, defaults and default rate per credit-score band.
 
-    ``as_published`` reports the loan count as ``total_customers``, the way
-    the original report did.
+    ``as_published`` reports the loan count as ``total_customers``, as the
+    published form of the report does.
     """
     seg = bands.band("cibil_score", bands.CREDIT_SCORE).alias("cibil_segment")
     g = _segment_rate(b, [seg])

@@ -101,7 +101,7 @@ def cumulative_loss(loans: DataFrame, as_published: bool = False) -> DataFrame:
     """Defaulted value per month of default, its running total, mean survival days.
 
     The running total is summed exactly and rounded once.  ``as_published``
-    divides the monthly figure by ten lakh, as the original report did.
+    divides the monthly figure by ten lakh, as the published form does.
     """
     per_month = (
         loans.where(defaulted() & F.col("default_date").isNotNull())
