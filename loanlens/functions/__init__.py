@@ -1,0 +1 @@
+"""Column expressions: exact money and rounding, band ladders, month keys and reproducible draws."""

@@ -1,0 +1 @@
+"""Distributed building blocks: checked broadcasts, rankings, running counts, period windows, statistics."""

@@ -1,0 +1 @@
+"""Data-quality checks and the loan-book audit."""

@@ -1,0 +1 @@
+"""Customer risk: default rates by borrower segment and the collection priority list."""

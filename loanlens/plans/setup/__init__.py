@@ -1,0 +1 @@
+"""Generation, scoring, fault injection and the two setup pipelines."""

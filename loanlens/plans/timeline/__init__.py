@@ -1,0 +1 @@
+"""Time analysis: default trend, institution timing, cohorts, cumulative loss and repayment."""

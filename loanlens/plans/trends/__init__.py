@@ -1,0 +1 @@
+"""Investigation-book analyses: rankings, percentiles, drivers, vintages, seasonality and concentration."""

@@ -1,0 +1 @@
+"""Tutorial-book reports: samples, borrower totals, rankings and monthly series."""
