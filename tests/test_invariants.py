@@ -63,3 +63,34 @@ def test_same_result_under_other_partitionings(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_vintage_curves_end_at_each_cohorts_dated_defaults(spark, folder):
+    curves = tr.vintage_curves_job(spark, folder)
+    last = curves.groupBy("cohort_month").agg(F.max_by("cumulative_defaults", "months_on_book").alias("c"))
+    loans = Book(spark, folder).loans("disbursement_date", "default_date", "loan_status")
+    dated = (
+        loans.where((F.col("loan_status") == "Defaulted") & F.col("default_date").isNotNull())
+        .groupBy(F.date_format("disbursement_date", "yyyy-MM").alias("cohort_month"))
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    got = {r.cohort_month: r.c for r in last.collect() if r.c}
+    assert got == {r.cohort_month: r.c for r in dated.collect()}
+    rows = curves.collect()
+    assert all(r.cumulative_defaults <= r.loans for r in rows)
+
+
+def test_state_shares_add_up_and_the_index_is_bounded(spark, folder):
+    rows = tr.state_exposure_concentration_job(spark, folder).collect()
+    assert abs(sum(r.exposure_share_pct for r in rows) - 100) <= 0.005 * len(rows) + 1e-9
+    assert len({r.hhi for r in rows}) == 1
+    assert 10000 / len(rows) - 0.01 <= rows[0].hhi <= 10000
+    joined = Book(spark, folder).loans("customer_id").join(Book(spark, folder).customers("city_id"), "customer_id")
+    assert sum(r.loans for r in rows) == joined.count()
+
+
+def test_first_and_repeat_loans_split_the_book(spark, folder):
+    rows = {r.loan_sequence: r for r in tr.repeat_borrower_defaults_job(spark, folder).collect()}
+    loans = Book(spark, folder).loans("customer_id")
+    assert rows["first loan"].loans == loans.select("customer_id").distinct().count()
+    assert sum(r.loans for r in rows.values()) == loans.count()

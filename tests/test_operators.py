@@ -196,3 +196,30 @@ def test_book_collapses_a_hot_group_of_copies(spark, tmp_path):
     got = Book(spark, str(tmp_path)).loans("customer_id", "loan_amount").collect()
     assert len(got) == 2001
     assert len({r.loan_id for r in got}) == 2001
+
+
+def test_repeat_borrower_split_with_a_hot_borrower(spark):
+    import datetime as dt
+
+    from loanlens.plans.trends.reports import repeat_borrower_defaults
+
+    # Borrower 0 holds a third of the loans; dates repeat so ties are common.
+    rnd = random.Random(11)
+    rows = []
+    for i in range(3000):
+        cust = 0 if i % 3 == 0 else rnd.randrange(1, 400)
+        day = dt.date(2023, 1, 1) + dt.timedelta(days=rnd.randrange(60))
+        rows.append((i, cust, day, "Defaulted" if rnd.random() < 0.2 else "Active"))
+    df = spark.createDataFrame(rows, "loan_id long, customer_id long, disbursement_date date, loan_status string")
+    got = {r.loan_sequence: (r.loans, r.defaulted_loans) for r in repeat_borrower_defaults(df.repartition(8)).collect()}
+    first = {}
+    for lid, cust, day, _ in rows:
+        if cust not in first or (day, lid) < first[cust]:
+            first[cust] = (day, lid)
+    first_ids = {lid for _, lid in first.values()}
+    want = {"first loan": [0, 0], "repeat loan": [0, 0]}
+    for lid, _, _, status in rows:
+        w = want["first loan" if lid in first_ids else "repeat loan"]
+        w[0] += 1
+        w[1] += status == "Defaulted"
+    assert got == {k: tuple(v) for k, v in want.items()}
