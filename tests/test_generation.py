@@ -14,11 +14,14 @@ from tests.oracle import compare
 N = 100_000
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,job", [
+CASES = [
     ("score_default_probability", jobs.score_default_probability),
     ("tag_campaign_cohort", jobs.tag_campaign_cohort),
-])
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, scale, name, job):
     folder = sf_dir(scale)
     ok, why = compare(job(spark, folder), query_sql(name), folder, False)
