@@ -431,6 +431,41 @@ def state_exposure_concentration(
     ).orderBy(F.desc("exposure_share_pct"), "state_name")
 
 
+# Debt-to-income bands: total borrowing as a multiple of annual income, lower bound inclusive.
+DTI_BANDS = (("<1x", 0, 1), ("1x-2x", 1, 2), ("2x-3x", 2, 3), ("3x+", 3, None))
+NO_INCOME = "no income"
+
+
+def debt_to_income_risk(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """Default rate by the borrower's total borrowing as a multiple of annual income.
+
+    Loans are summed per borrower before the join (a borrower with a third
+    of all loans is collapsed map-side).  Bands compare exact two-place
+    amounts: a borrower is in "1x-2x" when income <= total < 2 x income.
+    Borrowers without a positive income get their own band.
+    """
+    per = loans.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        count_where(defaulted()).alias("_d"),
+        F.sum(money("loan_amount")).alias("_total"),
+    )
+    j = per.join(customers.select("customer_id", money("annual_income").alias("_income")), "customer_id")
+    total, income = F.col("_total").cast("decimal(38,2)"), F.col("_income").cast("decimal(38,2)")
+    label = F.when(income.isNull() | (income <= 0), F.lit(NO_INCOME))
+    for name, _, high in DTI_BANDS:
+        label = label.when(total < income * high, F.lit(name)) if high is not None else label.otherwise(F.lit(name))
+    order = F.when(F.col("dti_band") == NO_INCOME, F.lit(len(DTI_BANDS)))
+    for i, (name, _, _) in enumerate(DTI_BANDS):
+        order = order.when(F.col("dti_band") == name, F.lit(i))
+    return (
+        j.groupBy(label.alias("dti_band"))
+        .agg(F.count(F.lit(1)).cast("long").alias("borrowers"), F.sum("_n").cast("long").alias("loans"),
+             F.sum("_d").cast("long").alias("defaulted_loans"))
+        .withColumn("default_rate_pct", pct("defaulted_loans", "loans"))
+        .orderBy(order)
+    )
+
+
 # Jobs over a book folder -------------------------------------------------------------
 
 
@@ -601,3 +636,8 @@ def state_exposure_concentration_job(spark: SparkSession, folder: str) -> DataFr
     return state_exposure_concentration(
         b.loans("customer_id", "loan_status", "loan_amount"), b.customers("city_id"), b.raw("dim_city"), b.raw("dim_state")
     )
+
+
+def debt_to_income_risk_job(spark: SparkSession, folder: str) -> DataFrame:
+    b = Book(spark, folder)
+    return debt_to_income_risk(b.loans("customer_id", "loan_status", "loan_amount"), b.customers("annual_income"))

@@ -179,3 +179,19 @@ def test_concentration_index_extremes(spark, tmp_path):
     assert [(x[0], x[5], x[6]) for x in got] == [("Astate", 50.0, 5000.0), ("Bstate", 50.0, 5000.0)]
     one = write_book(spark, str(tmp_path / "one"), [dict(customer_id=1)], [dict(city_id=1)], cities=cities, states=states)
     assert [(x[0], x[5], x[6]) for x in rows(tr.state_exposure_concentration_job(spark, one))] == [("Astate", 100.0, 10000.0)]
+
+
+def test_debt_to_income_band_edges(spark, tmp_path):
+    from loanlens.plans.trends import reports as tr
+
+    # Incomes of 1 lakh; totals just under and exactly at each multiple; one borrower without income.
+    customers = [dict(annual_income=100000.0)] * 5 + [dict(annual_income=0.0)]
+    loans = [dict(customer_id=1, loan_amount=99999.99), dict(customer_id=2, loan_amount=100000.0),
+             dict(customer_id=3, loan_amount=200000.0), dict(customer_id=4, loan_amount=150000.0),
+             dict(customer_id=4, loan_amount=149999.99, loan_status="Defaulted", default_date=D(2023, 6, 1)),
+             dict(customer_id=5, loan_amount=300000.0), dict(customer_id=6, loan_amount=1000.0)]
+    folder = write_book(spark, str(tmp_path), loans, customers)
+    assert rows(tr.debt_to_income_risk_job(spark, folder)) == [
+        ("<1x", 1, 1, 0, 0.0), ("1x-2x", 1, 1, 0, 0.0), ("2x-3x", 2, 3, 1, 33.33), ("3x+", 1, 1, 0, 0.0),
+        ("no income", 1, 1, 0, 0.0),
+    ]

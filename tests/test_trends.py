@@ -25,6 +25,7 @@ CASES = [
     ("institution_scorecard", t.institution_scorecard_job, True),
     ("repeat_borrower_defaults", t.repeat_borrower_defaults_job, True),
     ("state_exposure_concentration", t.state_exposure_concentration_job, True),
+    ("debt_to_income_risk", t.debt_to_income_risk_job, True),
 ]
 
 
