@@ -94,3 +94,11 @@ def test_first_and_repeat_loans_split_the_book(spark, folder):
     loans = Book(spark, folder).loans("customer_id")
     assert rows["first loan"].loans == loans.select("customer_id").distinct().count()
     assert sum(r.loans for r in rows.values()) == loans.count()
+
+
+def test_debt_to_income_bands_cover_every_joined_borrower(spark, folder):
+    rows = tr.debt_to_income_risk_job(spark, folder).collect()
+    b = Book(spark, folder)
+    per = b.loans("customer_id").groupBy("customer_id").count().join(b.customers(), "customer_id")
+    assert sum(r.borrowers for r in rows) == per.count()
+    assert sum(r.loans for r in rows) == _sum(per, "count")
