@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import decontaminate, language, packing, personal, quality, simhash, winnowing
+from loanlens.llm import (
+    decontaminate, fm_index, language, licences, packing, personal, quality, simhash, suffixes, winnowing,
+)
 from loanlens.llm.storage import stored
 
 
@@ -37,6 +39,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_leaks(docs, items)
 
 
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents state, by their text or a notice."""
+    return licences.find_licences(table(spark, folder, "documents", "doc_id", "text"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without strings of 400 bytes that stand more than once."""
+    found = suffixes.drop_repeats(table(spark, folder, "documents", "doc_id", "text"), keep_first=False)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without runs of 35 words that stand more than once."""
+    found = fm_index.drop_repeats(table(spark, folder, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Winnowed fingerprints, and how far an edit or another document moves them."""
     return winnowing.compare_with_edits(table(spark, folder, "documents", "doc_id", "text"))
