@@ -79,7 +79,7 @@ class Scanner:
     def best(self, text: np.ndarray, least: float) -> dict[str, tuple[float, int]]:
         """Highest similarity of each licence found among a text's bigrams, and the word where it starts."""
         maybe = np.flatnonzero(self.table[(text >> np.uint64(48)).astype(np.int64)])
-        found: dict[str, tuple[float, int]] = {}
+        found: list[tuple[float, int, int, str]] = []
         for name, wanted in zip(self.licences, self.grams, strict=True):
             # Two sides of the same length are this similar only if they share this many bigrams.
             needed = least * len(wanted)
@@ -90,13 +90,18 @@ class Scanner:
                 continue
             # Passages as long as the template, from each shared bigram on.
             inside = np.searchsorted(places, places + len(wanted)) - np.arange(len(places))
-            for start in places[inside >= needed].tolist():
-                rating = dice(text[start : start + len(wanted)], wanted)
-                if rating >= least and rating > found.get(name, (0.0, 0))[0]:
-                    found[name] = (rating, start)
-                if rating == 1:
-                    break
-        return found
+            rated = [(dice(text[p : p + len(wanted)], wanted), -p) for p in places[inside >= needed].tolist()]
+            if rated and max(rated)[0] >= least:
+                rating, start = max(rated)
+                found.append((rating, -start, len(wanted), name))
+        # Licences worded alike match the same passage: the most similar one counts.
+        kept: dict[str, tuple[float, int]] = {}
+        taken: list[tuple[int, int]] = []
+        for rating, start, size, name in sorted(found, key=lambda f: (-f[0], -f[2], f[3])):
+            if name not in kept and all(start >= b or start + size <= a for a, b in taken):
+                kept[name] = (rating, start)
+                taken.append((start, start + size))
+        return kept
 
 
 def find_licences(
