@@ -174,7 +174,8 @@ def repeated_spans(
     span = ["doc_id", "version", F.col("at").alias("start"), stop]
 
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("runs"), F.min("whole").alias("a"), F.max("whole").alias("b"), *first)
-    anchors = anchors.where("runs > 1").select("anchor", (F.col("a") == F.col("b")).alias("equal"), *(["first"] if keep_first else []))
+    # Stored, so that Spark can split the runs of a frequent anchor in the join.
+    anchors = stored(anchors.where("runs > 1").select("anchor", (F.col("a") == F.col("b")).alias("equal"), *(["first"] if keep_first else [])))
     shared = stored(runs.join(anchors, "anchor"))
     equal = shared.where(F.col("equal") & later).select(*span)
 

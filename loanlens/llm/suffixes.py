@@ -24,13 +24,13 @@ def suffix_array(symbols: np.ndarray, limit: int) -> tuple[np.ndarray, list[np.n
     """Suffixes in order of at least their first ``limit`` symbols, and their ranks by the first 1, 2, 4, ... symbols."""
     n = len(symbols)
     ranks = [np.unique(symbols, return_inverse=True)[1].astype(np.int64)]
-    order = np.argsort(ranks[0], kind="stable")
+    order = np.argsort(ranks[0])
     width = 1
     while width < limit and ranks[-1][order[-1]] < n - 1:
         ahead = np.zeros(n, np.int64)
         ahead[: n - width] = ranks[-1][width:] + 1
         key = ranks[-1] * (n + 1) + ahead
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.zeros(n, np.int64)
         rank[order[1:]] = np.cumsum(key[order[1:]] != key[order[:-1]])
         ranks.append(rank)
@@ -49,24 +49,25 @@ def common_prefix(ranks: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.n
     return length
 
 
-def nearest_smaller(values: list[int]) -> np.ndarray:
+def nearest_smaller(values: np.ndarray) -> np.ndarray:
     """For each place the nearest earlier place with a smaller value, or -1."""
-    near = [-1] * len(values)
-    for i in range(1, len(values)):
-        j, value = i - 1, values[i]
-        while j >= 0 and values[j] > value:
-            j = near[j]
-        near[i] = j
-    return np.array(near, np.int64)
+    near = np.arange(len(values)) - 1
+    open_ = np.arange(1, len(values))
+    while len(open_):
+        # What lies between a place and its candidate is larger, so the candidate's own candidate is next.
+        open_ = open_[values[near[open_]] > values[open_]]
+        near[open_] = near[near[open_]]
+        open_ = open_[near[open_] >= 0]
+    return near
 
 
 def longest_previous_factor(order: np.ndarray, ranks: list[np.ndarray], later: bool = False) -> np.ndarray:
-    """For each place the longest string there that also starts earlier (or ``later``)."""
-    positions = (-order if later else order).tolist()
+    """For each place of ``order`` the longest string there that also starts earlier (or ``later``); 0 elsewhere."""
+    positions = -order if later else order
     n = len(order)
     before = nearest_smaller(positions)
     after = n - 1 - nearest_smaller(positions[::-1])[::-1]
-    longest = np.zeros(n, np.int64)
+    longest = np.zeros(len(ranks[0]), np.int64)
     for near in (before, after):
         there = (near >= 0) & (near < n)
         places = order[there]
@@ -80,6 +81,9 @@ def repeated_places(parts: list[np.ndarray], window: int, keep_first: bool = Fal
     ends = [np.array([256 + k]) for k in range(len(parts))]
     text = np.concatenate([x for pair in zip(parts, ends, strict=True) for x in pair])
     order, ranks = suffix_array(text, window)
+    # Suffixes that share less than a passage with both neighbours have no match long enough.
+    close = np.concatenate([[False], common_prefix(ranks, order[:-1], order[1:]) >= window, [False]])
+    order = order[close[:-1] | close[1:]]
     longest = longest_previous_factor(order, ranks)
     if not keep_first:
         longest = np.maximum(longest, longest_previous_factor(order, ranks, later=True))
