@@ -46,13 +46,14 @@ def round_ratio(
 
     ``numerator`` is an integral column, or a decimal with
     ``numerator_places`` decimal places (2 for sums of :func:`money`).
-    ``denominator`` is a positive integral column or integer.  The result is
+    ``denominator`` is a positive integer, integral column or decimal
+    with as many places as the numerator.  The result is
     the double nearest to ``k / 10**places`` for the correctly rounded
     integer ``k``; NULL when either side is NULL or the denominator is 0.
     """
     num = (col(numerator) * F.lit(10**numerator_places)).cast(_WIDE)
     den = F.lit(denominator) if isinstance(denominator, int) else col(denominator)
-    den = (den.cast(_WIDE) * F.lit(10**numerator_places)).cast(_WIDE)
+    den = (den * F.lit(10**numerator_places)).cast(_WIDE)
     twice = (F.abs(num) * F.lit(2 * 10**places)).cast(_WIDE)
     # ``div`` is Spark's exact integral division; the quotient is the rounded
     # result in units of 10**-places, so it always fits a long.

@@ -15,6 +15,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +49,13 @@ def top_n_per_group(
     return df.withColumn(rank_col, F.row_number().over(w).cast("long")).where(F.col(rank_col) <= n)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` in which NULL equals NULL, as it does in window partitions."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys))
+    return left.join(renamed, same).drop(*(f"_right_{k}" for k in keys))
+
+
 def running_count(
     df: DataFrame,
     order: Sequence[Column],
@@ -84,7 +93,7 @@ def running_count(
         *keys, *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(f"_off{w}") for w in w_cols]
     )
     within = Window.partitionBy(*keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    joined = tagged.join(offsets, keys)
+    joined = join_null_safe(tagged, offsets, keys)
     out = joined.withColumns(
         {name: (F.col(f"_off_w_{name}") + F.sum(f"_w_{name}").over(within)).cast("long") for name in weights}
     )
@@ -120,7 +129,7 @@ def tie_ranks(
         by,
         {"_through": "_ties", dense_col: F.lit(1)},
     ).withColumn(rank_col, F.col("_through") - F.col("_ties") + 1)
-    return df.join(ranked.select(*by, value, rank_col, dense_col), [*by, value])
+    return join_null_safe(df, ranked.select(*by, value, rank_col, dense_col), [*by, value])
 
 
 def equal_count_bucket(rank: Column | str, total: Column | str | int, buckets: int) -> Column:

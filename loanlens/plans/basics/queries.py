@@ -36,7 +36,6 @@ from loanlens.functions.columns import (
     round_ratio,
     sum_money_where,
 )
-from loanlens.operators.dimension import bounded_broadcast
 from loanlens.operators.periods import following, previous, remaining_sum, running_sum, total
 from loanlens.operators.ranking import equal_count_bucket, global_rank, tie_ranks, top_k, top_n_per_group
 from loanlens.operators.statistics import fetch_one
@@ -53,7 +52,7 @@ def _defaulted() -> Column:
 
 
 def _dim(b: Book, name: str, *columns: str) -> DataFrame:
-    return bounded_broadcast(b.raw(name).select(*columns))
+    return b.raw(name).select(*columns)
 
 
 # Scans, sources and sinks ------------------------------------------------------------
@@ -709,10 +708,13 @@ def borrowers_by_joining_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def early_defaults(spark: SparkSession, folder: str, days: int = 180) -> DataFrame:
-    """Loans that defaulted within ``days`` of disbursement, with the deadline date."""
+    """Loans that defaulted in the ``days`` after disbursement, with the deadline date.
+
+    A default dated before its disbursement is a fault in the data, not an early default.
+    """
     loans = Book(spark, folder).loans("loan_status", "disbursement_date", "default_date")
     deadline = F.date_add("disbursement_date", days)
-    return loans.where(_defaulted() & (F.col("default_date") <= deadline)).select(
+    return loans.where(_defaulted() & F.col("default_date").between(F.col("disbursement_date"), deadline)).select(
         "loan_id", "disbursement_date", "default_date", deadline.alias("deadline")
     )
 

@@ -11,7 +11,8 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,9 +52,9 @@ def row_counts(spark: SparkSession, folder: str, tables: Sequence[str] = ALL_TAB
 def _readable(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     try:
         df = read_table(spark, folder, name)
-        df.schema  # resolves the path and footer; raises if missing or unreadable
+        df.count()  # opens every file's footer; raises if one is missing or damaged
         return df
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError):
         return None
 
 
@@ -63,7 +64,7 @@ def table_readiness(
     expected: Sequence[tuple[str, int]] = DEFAULT_EXPECTED,
     exact: bool = False,
 ) -> DataFrame:
-    """PASS / WARN / FAIL per expected table; a missing table is a FAIL row, not an error."""
+    """PASS / WARN / FAIL per expected table; a missing or unreadable table is a FAIL row, not an error."""
     frames = []
     for name, want in expected:
         df = _readable(spark, folder, name)

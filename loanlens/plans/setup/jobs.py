@@ -1,9 +1,9 @@
 """Jobs that build, score and fault loan books, and the two setup pipelines.
 
-Sizes default to the size of the book found in ``folder`` (distinct ids), so
-regenerating a book costs work in proportion to the delivered data.  Writes
-go to the session catalog, replacing earlier tables whole, so a rerun after
-a failure gives identical tables.
+The single steps work on the book found in ``folder``; the two setup pipelines
+build books of a given size over its dimensions.  Writes go to the session
+catalog, one schema per job, replacing the job's earlier tables, so a rerun
+after a failure gives identical tables.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from loanlens.sources.tables import INVESTIGATION_TABLES, read_table
 log = logging.getLogger(__name__)
 
 GEN_SCHEMA = "loan_book_gen"
+DIMENSION_SCHEMA = "loan_book_dimensions"
+VALUE_FAULT_SCHEMA = "loan_book_value_faults"
+DATE_FAULT_SCHEMA = "loan_book_date_faults"
+NULL_FAULT_SCHEMA = "loan_book_null_faults"
 TUTORIAL_SCHEMA = "tutorial_book_gen"
 
 CUSTOMER_COLUMNS = (
@@ -57,7 +63,7 @@ def scored_loans(loans: DataFrame, customers: DataFrame, cities: DataFrame, inst
 # Building blocks over a book folder --------------------------------------------------------
 
 
-def gen_dimensions(spark: SparkSession, folder: str, schema: str = GEN_SCHEMA) -> DataFrame:
+def gen_dimensions(spark: SparkSession, folder: str, schema: str = DIMENSION_SCHEMA) -> DataFrame:
     """Cities in three tiers over the given states, and institutions with one partner.
 
     Writes dim_state unchanged, dim_city (45 rows) and institutions (50 rows,
@@ -133,7 +139,7 @@ def assign_loan_status(spark: SparkSession, folder: str, seed: int = synthetic.S
     return s.select("loan_id", "default_probability", "loan_status", "default_date")
 
 
-def inject_value_faults(spark: SparkSession, folder: str, schema: str = GEN_SCHEMA) -> DataFrame:
+def inject_value_faults(spark: SparkSession, folder: str, schema: str = VALUE_FAULT_SCHEMA) -> DataFrame:
     """Plant the value faults in the folder's book, write the faulted tables, list the changes."""
     b = Book(spark, folder)
     inst, cust, loans, changes = faults.value_faults(b.raw("institutions"), b.raw("customers"), b.raw("loans"))
@@ -143,7 +149,7 @@ def inject_value_faults(spark: SparkSession, folder: str, schema: str = GEN_SCHE
     return changes
 
 
-def inject_date_faults(spark: SparkSession, folder: str, schema: str = GEN_SCHEMA,
+def inject_date_faults(spark: SparkSession, folder: str, schema: str = DATE_FAULT_SCHEMA,
                        as_of: dt.date = synthetic.AS_OF, seed: int = synthetic.SEED) -> DataFrame:
     """Plant the date faults in the folder's distinct loans, write them, list the changes."""
     loans, changes = faults.date_faults(Book(spark, folder).loans(*LOAN_COLUMNS[1:]), as_of, seed)
@@ -153,7 +159,7 @@ def inject_date_faults(spark: SparkSession, folder: str, schema: str = GEN_SCHEM
     return written.join(ids, "loan_id").select("loan_id", "fault", "disbursement_date", "application_date", "maturity_date")
 
 
-def inject_nulls(spark: SparkSession, folder: str, schema: str = GEN_SCHEMA, seed: int = synthetic.SEED) -> DataFrame:
+def inject_nulls(spark: SparkSession, folder: str, schema: str = NULL_FAULT_SCHEMA, seed: int = synthetic.SEED) -> DataFrame:
     """Blank employment types of early customers, write the table, return the result."""
     c = faults.null_faults(Book(spark, folder).customers(*CUSTOMER_COLUMNS[1:]), seed=seed)
     catalog.ensure_schema(spark, schema, "Generated investigation book")
@@ -167,12 +173,13 @@ def inject_nulls(spark: SparkSession, folder: str, schema: str = GEN_SCHEMA, see
 def _ready_rows(spark: SparkSession, schema: str, expected: list[tuple[str, int]], exact: bool) -> DataFrame:
     rows = []
     for name, want in expected:
-        if catalog.table_exists(spark, schema, name):
+        try:
             n = spark.table(catalog.qualified(schema, name)).count()
-            ok = n == want if exact else n >= want
-            rows.append((name, want, n, "PASS" if ok else ("FAIL" if exact else "WARN")))
-        else:
+        except (PySparkException, Py4JJavaError):  # missing or unreadable
             rows.append((name, want, 0, "FAIL"))
+            continue
+        ok = n == want if exact else n >= want
+        rows.append((name, want, n, "PASS" if ok else ("FAIL" if exact else "WARN")))
     return spark.createDataFrame(rows, "table_name string, expected_rows bigint, row_count bigint, status string")
 
 
@@ -204,17 +211,13 @@ def build_investigation_book(spark: SparkSession, states: DataFrame, cities: Dat
 
 
 def investigation_setup(spark: SparkSession, folder: str, schema: str = GEN_SCHEMA,
-                        n_customers: int | None = None, n_loans: int | None = None,
+                        n_customers: int = 100_000, n_loans: int = 500_000,
                         seed: int = synthetic.SEED, as_of: dt.date = synthetic.AS_OF) -> DataFrame:
-    """Build the investigation book over the folder's dimensions, write it and report readiness.
-
-    Sizes default to the folder's own distinct customers and loans.
-    """
+    """Build the investigation book over the folder's dimensions, write it and report readiness."""
     b = Book(spark, folder)
-    n_customers = n_customers or _distinct_count(b.raw("customers"), "customer_id")
-    n_loans = n_loans or _distinct_count(b.raw("loans"), "loan_id")
     states, cities, inst = b.raw("dim_state"), b.raw("dim_city"), b.raw("institutions")
     catalog.ensure_schema(spark, schema, "Generated investigation book")
+    catalog.forget(spark, schema, INVESTIGATION_TABLES)
     tables = build_investigation_book(spark, states, cities, inst, n_customers, n_loans, seed, as_of)
     for name in INVESTIGATION_TABLES:
         catalog.save(tables[name], schema, name)
@@ -234,18 +237,17 @@ def gen_tutorial_book(spark: SparkSession, folder: str, n: int | None = None,
     return book_loans
 
 
-def tutorial_setup(spark: SparkSession, folder: str, schema: str = TUTORIAL_SCHEMA, n: int | None = None,
+def tutorial_setup(spark: SparkSession, folder: str, schema: str = TUTORIAL_SCHEMA, n: int = 5000,
                    seed: int = synthetic.SEED, as_of: dt.date = synthetic.AS_OF) -> DataFrame:
     """Build the tutorial book over the folder's states and cities, write it, expose short names.
 
-    ``n`` (customers and loans each) defaults to the folder's tutorial loan
-    count.  Sizes must match exactly.
+    ``n`` is the number of customers and of loans.  Sizes must match exactly.
     """
     states = read_table(spark, folder, "tutorial_states")
     city_rows = read_table(spark, folder, "tutorial_cities")
-    n = n or read_table(spark, folder, "tutorial_loans").count()
     names = ("tutorial_states", "tutorial_cities", "tutorial_customers", "tutorial_loans")
     catalog.ensure_schema(spark, schema, "Generated tutorial book")
+    catalog.forget(spark, schema, names)
     people, book_loans = synthetic.tutorial_book(spark, n, city_rows, seed, as_of)
     written = {
         "states": catalog.save(states, schema, "tutorial_states"),

@@ -9,6 +9,7 @@ earlier table whole), and returns its headline table as read back.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def customer_risk_report(spark: SparkSession, folder: str, schema: str = REPORT_
     book = Book(spark, folder)
     loans = _snapshot(book.loans("customer_id", "loan_status", "loan_amount"))
     customers = _snapshot(book.customers("cibil_score", "age", "annual_income", "employment_type"))
-    b = risk.borrowers(loans, customers)
+    b = _snapshot(risk.borrowers(loans, customers))
     _write_all(
         spark,
         schema,
@@ -185,7 +186,7 @@ def tutorial_course_checks(spark: SparkSession, folder: str) -> DataFrame:
                 extra = quality.first_period_null(result, "disbursement_month", "prev_month_loans").first().passed
             range_ok = n >= low and (high is None or n <= high)
             rows.append((check, n, columns_ok, range_ok, bool(n > 0 and columns_ok and extra)))
-        except PySparkException:
+        except (PySparkException, Py4JJavaError):
             rows.append((check, 0, False, False, False))
     schema = "check_name string, row_count bigint, columns_ok boolean, range_ok boolean, passed boolean"
     return spark.createDataFrame(rows, schema)

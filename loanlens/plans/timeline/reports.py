@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import bands
 from loanlens.functions.columns import count_where, crores, in_units, money, month_key, pct, round_ratio
-from loanlens.operators.dimension import bounded_broadcast
 from loanlens.operators.periods import previous, running_sum, total
 from loanlens.sources.book import Book
 
@@ -65,7 +64,7 @@ def institution_default_timing(loans: DataFrame, institutions: DataFrame, min_de
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.when(defaulted(), money("loan_amount"))).alias("_amount"),
     )
-    names = bounded_broadcast(institutions.select("institution_id", "institution_name"))
+    names = institutions.select("institution_id", "institution_name")
     per_name = per_id.join(names, "institution_id").groupBy("institution_name").agg(
         F.sum("_defaults").cast("long").alias("total_defaults"),
         F.sum("_days").alias("_days"),

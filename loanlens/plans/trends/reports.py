@@ -9,6 +9,7 @@ over all rows.  Monthly analyses reduce to one row per month first.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.bands import CREDIT_SCORE, HEALTH, band, band_order
 from loanlens.functions.columns import count_where, crores, money, month_key, pct, pct_change, round_ratio
-from loanlens.operators.dimension import bounded_broadcast
 from loanlens.operators.periods import month_index, month_of_index, month_spine, previous, running_sum, total
 from loanlens.operators.ranking import global_rank
 from loanlens.operators.statistics import fetch_one
@@ -92,7 +92,7 @@ def segment_drilldown(loans: DataFrame, customers: DataFrame, cities: DataFrame,
     per = loans.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("loan_count"), count_where(defaulted()).alias("defaulted_count")
     )
-    tiers = bounded_broadcast(cities.select("city_id", "tier_classification"))
+    tiers = cities.select("city_id", "tier_classification")
     placed = per.join(customers.select("customer_id", "income_bracket", "city_id"), "customer_id").join(tiers, "city_id")
     seg_keys = ["income_bracket", "tier_classification"]
     segments = placed.groupBy(*seg_keys).agg(F.sum("loan_count").alias("_n"), F.sum("defaulted_count").alias("_d"))
@@ -241,7 +241,7 @@ def default_rate_by_driver(
     with customers; the six drivers are then unpivoted and summed with
     map-side partial aggregation.
     """
-    types = bounded_broadcast(institutions.select("institution_id", "institution_type"))
+    types = institutions.select("institution_id", "institution_type")
     per = (
         loans.join(types, "institution_id")
         .groupBy(
@@ -252,7 +252,7 @@ def default_rate_by_driver(
         )
         .agg(F.count(F.lit(1)).alias("_n"), count_where(defaulted()).alias("_d"))
     )
-    places = bounded_broadcast(cities.select("city_id", "city_name", "tier_classification"))
+    places = cities.select("city_id", "city_name", "tier_classification")
     joined = per.join(customers.select("customer_id", "city_id", "campaign_flag"), "customer_id").join(places, "city_id")
     pairs = F.array(
         *[
@@ -280,10 +280,15 @@ def default_rate_by_driver(
         "total_loans",
         "defaulted_loans",
         pct("defaulted_loans", "total_loans").alias("default_rate_pct"),
-        F.when(all_d > 0, round_ratio(F.col("defaulted_loans") * all_n, F.col("total_loans") * all_d)).alias("lift"),
+        F.when(all_d > 0, round_ratio(wide("defaulted_loans") * all_n, wide("total_loans") * all_d)).alias("lift"),
     ).orderBy("driver", "driver_value")
 
 
+def wide(count: str) -> Column:
+    """A count as a decimal, so that products of counts do not overflow."""
+    return F.col(count).cast("decimal(18,0)")
+
+
 def cumulative_customers(customers: DataFrame) -> DataFrame:
     """New customers per month of joining and the running number acquired."""
     g = customers.groupBy(month_key("customer_since").alias("join_month")).agg(
@@ -405,21 +410,22 @@ def state_exposure_concentration(
         count_where(defaulted()).alias("_d"),
         F.sum(money("loan_amount")).alias("_v"),
     )
-    places = bounded_broadcast(cities.select("city_id", "state_id")).join(
-        bounded_broadcast(states.select("state_id", "state_name")), "state_id"
+    places = cities.select("city_id", "state_id").join(
+        states.select("state_id", "state_name"), "state_id"
     )
     by_state = (
         per.join(customers.select("customer_id", "city_id"), "customer_id")
-        .join(F.broadcast(places), "city_id")
+        .join(places, "city_id")
         .groupBy("state_name")
         .agg(F.sum("_n").cast("long").alias("loans"), F.sum("_d").cast("long").alias("defaulted_loans"),
              F.sum("_v").alias("_v"))
     )
     # One row per state: the book totals are windows over a few dozen rows.
     paise = (F.col("_v") * 100).cast("decimal(38,0)")
-    with_totals = by_state.withColumns({"_p": paise}).withColumns(
-        {"_tp": total("_p"), "_sq": total(F.col("_p") * F.col("_p"))}
-    )
+    with_totals = by_state.withColumns({"_p": paise}).withColumns({"_tp": total("_p")})
+    # Shares to twelve places keep the squares within 38 digits for a book of any size.
+    share = F.when(F.col("_tp") > 0, F.call_function("div", (F.col("_p") * 10**12).cast("decimal(38,0)"), F.col("_tp"))).cast("decimal(18,0)")
+    with_totals = with_totals.withColumns({"_share": share}).withColumns({"_sq": total(F.col("_share") * F.col("_share"))})
     return with_totals.select(
         "state_name",
         "loans",
@@ -427,7 +433,7 @@ def state_exposure_concentration(
         pct("defaulted_loans", "loans").alias("default_rate_pct"),
         crores("_v").alias("exposure_cr"),
         round_ratio(F.col("_p") * 100, "_tp", 2).alias("exposure_share_pct"),
-        round_ratio(F.col("_sq") * 10000, F.col("_tp") * F.col("_tp"), 2).alias("hhi"),
+        round_ratio(F.col("_sq"), F.lit(Decimal(10**20)), 2).alias("hhi"),
     ).orderBy(F.desc("exposure_share_pct"), "state_name")
 
 
@@ -578,7 +584,7 @@ def campaign_cohort_impact(loans: DataFrame, customers: DataFrame) -> DataFrame:
         part(True, "_n").alias("campaign_loans"), part(True, "_d").alias("campaign_defaults"),
         part(False, "_n").alias("other_loans"), part(False, "_d").alias("other_defaults"),
     )
-    cn, cd, on, od = (F.col(c) for c in ("campaign_loans", "campaign_defaults", "other_loans", "other_defaults"))
+    cn, cd, on, od = (wide(c) for c in ("campaign_loans", "campaign_defaults", "other_loans", "other_defaults"))
     return g.select(
         "score_band",
         "campaign_loans",

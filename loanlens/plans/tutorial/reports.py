@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import LAKH, count_where, iso_date, pct, pct_change, round_ratio, text_month
-from loanlens.operators.dimension import bounded_broadcast
 from loanlens.operators.periods import following, previous, remaining_sum, running_sum, total
 from loanlens.operators.ranking import (
     equal_count_bucket,
@@ -235,11 +234,11 @@ def top_defaulters_by_state(
     per = loans.where(defaulted()).groupBy("customer_id").agg(
         F.sum("loan_amount").cast("long").alias("total_defaulted")
     )
-    places = bounded_broadcast(cities.select("city_id", "state_id")).join(
-        bounded_broadcast(states.select("state_id", "state_name")), "state_id"
+    places = cities.select("city_id", "state_id").join(
+        states.select("state_id", "state_name"), "state_id"
     )
     located = per.join(customers.select("customer_id", "full_name", "city_id"), "customer_id").join(
-        F.broadcast(places), "city_id"
+        places, "city_id"
     )
     ranked = top_n_per_group(
         located, ["state_name"], [F.desc("total_defaulted"), F.asc("customer_id")], n, "state_rank"
@@ -258,10 +257,10 @@ def top_customers_by_state(
     per-state ranking keeps at most ``n`` rows per state from each map
     partition before its shuffle.  Ties go to the lower customer id.
     """
-    places = bounded_broadcast(cities.select("city_id", "state_id")).join(
-        bounded_broadcast(states.select("state_id", "state_name")), "state_id"
+    places = cities.select("city_id", "state_id").join(
+        states.select("state_id", "state_name"), "state_id"
     )
-    located = borrower_totals(loans, customers, "full_name", "city_id").join(F.broadcast(places), "city_id")
+    located = borrower_totals(loans, customers, "full_name", "city_id").join(places, "city_id")
     ranked = top_n_per_group(
         located, ["state_name"], [F.desc("total_loan_amount"), F.asc("customer_id")], n, "state_rank"
     )

@@ -33,6 +33,7 @@ def build_session(master: str | None = None, app: str = "loanlens", **conf: str)
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
@@ -53,6 +54,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not named:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local[") and sc.master != "local" and warehouse.startswith(("/", "file:")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         named = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir() or named

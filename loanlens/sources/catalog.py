@@ -1,14 +1,22 @@
 """Session-catalog helpers: schemas, table writes, views and previews.
 
-Tables are written whole (``overwrite``), so a rerun after a failure
-replaces partial output instead of appending to it.  Parquet is the default
-format; any format Spark can write is accepted.
+Each save writes its rows to a folder of its own and then points the table at
+it, so a rerun replaces partial output instead of appending to it, also in a
+new session that shares only the files.  Earlier folders are left to the
+warehouse's own clean-up.  Parquet is the default format; any format Spark can
+write is accepted.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+#: Table property that marks a table as written by this library.
+OWNER = "loanlens.saved"
+
 
 def ensure_schema(spark: SparkSession, name: str, comment: str | None = None) -> None:
     """Create the schema if it is missing and set its comment."""
@@ -24,9 +32,26 @@ def qualified(schema: str | None, table: str) -> str:
 
 def save(df: DataFrame, schema: str | None, table: str, fmt: str = "parquet") -> DataFrame:
     """Replace ``schema.table`` with ``df`` and return the written table."""
-    name = qualified(schema, table)
-    df.write.format(fmt).mode("overwrite").saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark, name = df.sparkSession, qualified(schema, table)
+    home = spark.catalog.getDatabase(schema or spark.catalog.currentDatabase()).locationUri
+    path = f"{home.rstrip('/')}/{table}-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(path)
+    forget(spark, schema, [table])
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}' TBLPROPERTIES ('{OWNER}' = 'true')")
+    return spark.table(name)
+
+
+def forget(spark: SparkSession, schema: str | None, tables: Iterable[str]) -> None:
+    """Drop the catalog entries of tables saved earlier; their files stay.
+
+    A table that this library did not save is not its to replace: that is an error.
+    """
+    for table in tables:
+        if table_exists(spark, schema, table):
+            name = qualified(schema, table)
+            if OWNER not in {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}:
+                raise ValueError(f"{name} was not written by loanlens; choose another schema")
+            spark.sql(f"DROP TABLE {name}")
 
 
 def table_exists(spark: SparkSession, schema: str | None, table: str) -> bool:

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import draws as D
-from loanlens.operators.dimension import bounded_broadcast
 from loanlens.operators.ranking import global_rank
 from loanlens.operators.statistics import fetch_one
 
@@ -106,14 +105,12 @@ def tier_of_city(city_id: Column) -> Column:
 
 def cities(states: DataFrame, n: int = 45) -> DataFrame:
     """``n`` cities spread round-robin over the given states (each gets one)."""
-    st = bounded_broadcast(
-        states.select(
-            "state_id",
-            "state_name",
-            "region",
-            # A few dozen states: numbering them in one window is small by construction.
-            (F.row_number().over(Window.orderBy("state_id")) - 1).alias("_slot"),
-        )
+    st = states.select(
+        "state_id",
+        "state_name",
+        "region",
+        # A few dozen states: numbering them in one window is small by construction.
+        (F.row_number().over(Window.orderBy("state_id")) - 1).alias("_slot"),
     )
     (n_states,) = fetch_one(states.agg(F.count(F.lit(1))))
     ids = states.sparkSession.range(1, n + 1).select(F.col("id").alias("city_id"))
@@ -224,7 +221,7 @@ def customers(
         D.uniform_int(k, seed, S_AGE, age_lo, age_hi).alias("age"),
         F.date_sub(F.lit(as_of), D.uniform_int(k, seed, S_SINCE, 0, 5 * 365).cast("int")).alias("customer_since"),
     )
-    placed = valued.join(F.broadcast(slots), ["tier_classification", "_slot"])
+    placed = valued.join(slots, ["tier_classification", "_slot"])
     out = placed.select(
         "customer_id",
         invented_name("customer_id", seed).alias("full_name"),
@@ -275,7 +272,7 @@ def loans(
         D.uniform_int(k, seed, S_INSTITUTION, F.lit(1), n_schools).alias("_iidx"),
     )
     span = (DISBURSED_TO - DISBURSED_FROM).days
-    joined = drawn.join(people, "_cidx").join(bounded_broadcast(schools), "_iidx")
+    joined = drawn.join(people, "_cidx").join(schools, "_iidx")
     b = F.col("income_bracket")
     rupees = D.uniform_amount(
         k, seed, S_AMOUNT,
@@ -316,8 +313,8 @@ def default_probability(
 ) -> DataFrame:
     """Each loan with its ``default_probability`` from the default model."""
     people = customer_table.select("customer_id", "city_id", "income_bracket", "campaign_flag")
-    places = bounded_broadcast(city_table.select("city_id", "tier_classification"))
-    schools = bounded_broadcast(institution_table.select("institution_id", "institution_type"))
+    places = city_table.select("city_id", "tier_classification")
+    schools = institution_table.select("institution_id", "institution_type")
     j = loans_df.join(people, "customer_id").join(places, "city_id").join(schools, "institution_id")
     tier, inc, kind = F.col("tier_classification"), F.col("income_bracket"), F.col("institution_type")
     p = (
@@ -369,7 +366,7 @@ def tutorial_book(
     """
     k = F.col("id")
     (n_cities,) = fetch_one(city_table.agg(F.count(F.lit(1))))
-    places = bounded_broadcast(global_rank(city_table.select("city_id"), [F.asc("city_id")], "_cidx"))
+    places = global_rank(city_table.select("city_id"), [F.asc("city_id")], "_cidx")
     people = (
         spark.range(1, n + 1)
         .select(

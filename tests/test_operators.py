@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.bands import CREDIT_SCORE, band, band_order
 from loanlens.functions.columns import pct, pct_change, round_ratio
-from loanlens.operators.dimension import bounded_broadcast
 from loanlens.operators.periods import month_spine
 from loanlens.operators.ranking import (
     count_decreases,
@@ -153,13 +152,6 @@ def test_band_labels_nulls_and_order(spark):
     ]
 
 
-def test_bounded_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "BroadcastExchange" in _plan(spark.range(100).join(bounded_broadcast(small, 10), "id"))
-    assert "BroadcastExchange" not in _plan(spark.range(100).join(bounded_broadcast(big, 10), "id"))
-
-
 def _plan(df):
     spark = df.sparkSession
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
