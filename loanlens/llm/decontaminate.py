@@ -4,8 +4,8 @@ The CGK random walk maps a sequence of words to another one so that a small
 edit distance becomes a small Hamming distance: the walk reads a word, writes
 it down, and a random bit of that word decides whether to move on.  Sampling
 places of the walk gives keys on which slightly edited copies still collide.
-Several independent walks, started at every word of a document and at every
-fourth word of an item, reach the wanted recall; every hit is then verified by
+Several independent walks, started at every word of the documents
+and of the items, reach the wanted recall; every hit is then verified by
 its exact edit distance.
 """
 
@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 #: reads at most eight words, so it fits into the shortest item.
 WALKS = ((8, 7), (11, 8), (14, 9))
 MIN_WORDS = 8
-START_EVERY = 4
-ITEMS_AT_ONCE = 20_000
+ITEMS_AT_ONCE = 5_000
 SLICE = 1 << 14
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: White space in place of every ASCII character but letters and digits.
@@ -81,7 +80,7 @@ class Index:
         keys, owner, start = [], [], []
         for n, (_, words) in enumerate(kept):
             hashes = word_hashes(words)
-            starts = np.arange(0, len(words) - MIN_WORDS + 1, START_EVERY)
+            starts = np.arange(len(words) - MIN_WORDS + 1)
             walks = [walk_keys(hashes, starts, walk) for walk in range(len(WALKS))]
             # A walk that lingers on two or three common words says little; only an item without others keeps those.
             least = 4 if any(((last < len(words)) & (last - starts >= 4)).any() for _, last in walks) else 0
@@ -92,8 +91,8 @@ class Index:
                 start.append(starts[good])
         joined = np.concatenate([np.zeros(0, np.uint64), *keys])
         order = np.argsort(joined, kind="stable")
-        table = np.zeros(1 << 20, bool)
-        table[(joined >> np.uint64(44)).astype(np.int64)] = True
+        table = np.zeros(1 << 22, bool)
+        table[(joined >> np.uint64(42)).astype(np.int64)] = True
         none = np.zeros(0, np.int64)
         return cls(kept, joined[order], np.concatenate([none, *owner])[order], np.concatenate([none, *start])[order], table)
 
@@ -106,7 +105,7 @@ class Index:
             starts = np.arange(min(SLICE, len(hashes) - at))
             for walk in range(len(WALKS)):
                 keys, _ = walk_keys(near, starts, walk)
-                maybe = np.flatnonzero(self.table[(keys >> np.uint64(44)).astype(np.int64)])
+                maybe = np.flatnonzero(self.table[(keys >> np.uint64(42)).astype(np.int64)])
                 low = np.searchsorted(self.keys, keys[maybe], side="left")
                 high = np.searchsorted(self.keys, keys[maybe], side="right")
                 for place, a, b in zip(at + maybe[high > low], low[high > low], high[high > low], strict=True):
