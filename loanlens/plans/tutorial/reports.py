@@ -47,6 +47,33 @@ class TutorialBook:
         return read_table(self.spark, self.folder, "tutorial_states")
 
 
+def default_rate_by_channel(loans: DataFrame) -> DataFrame:
+    """Default rate and lift of each source channel and loan type, with a row for all of either.
+
+    Loans are counted once per pair; the subtotals add up those few counts.
+    """
+    count = F.count(F.lit(1)).cast("decimal(18,0)")
+    pairs = loans.groupBy("source_channel", "loan_type").agg(count.alias("n"), F.sum(defaulted().cast("int")).cast("decimal(18,0)").alias("d"))
+    book = Window.partitionBy()
+    pairs = pairs.withColumns({"all_n": F.sum("n").over(book), "all_d": F.sum("d").over(book)})
+    rows = pairs.cube("source_channel", "loan_type").agg(
+        F.sum("n").alias("n"), F.sum("d").alias("d"), F.min("all_n").alias("all_n"), F.min("all_d").alias("all_d"),
+        F.grouping("source_channel").alias("any_channel"), F.grouping("loan_type").alias("any_type"),
+    )
+    return rows.where("any_channel + any_type < 2").select(
+        F.when(F.col("any_channel") == 1, "All").otherwise(F.col("source_channel")).alias("source_channel"),
+        F.when(F.col("any_type") == 1, "All").otherwise(F.col("loan_type")).alias("loan_type"),
+        F.col("n").cast("long").alias("total_loans"),
+        F.col("d").cast("long").alias("defaulted_loans"),
+        pct("d", "n").alias("default_rate_pct"),
+        F.when(F.col("all_d") > 0, round_ratio(F.col("d") * F.col("all_n"), F.col("n") * F.col("all_d"))).alias("lift"),
+    )
+
+
+def default_rate_by_channel_job(spark: SparkSession, folder: str) -> DataFrame:
+    return default_rate_by_channel(TutorialBook(spark, folder).loans())
+
+
 # Samples and summaries ---------------------------------------------------------------
 
 

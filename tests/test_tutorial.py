@@ -39,6 +39,7 @@ CASES = [
     ("best_worst_months", t.best_worst_months_job, False),
     ("threshold_crossing", t.threshold_crossing_job, True),
     ("year_to_date", t.year_to_date_job, True),
+    ("default_rate_by_channel", t.default_rate_by_channel_job, False),
 ]
 
 
