@@ -96,6 +96,11 @@ def contexts(found: DataFrame) -> DataFrame:
     return near.select("entity", "context", F.explode(F.array_distinct("near")).alias("term"))
 
 
+def few(terms: DataFrame, most: int = 200_000) -> DataFrame:
+    """``terms`` to be broadcast if there are at most ``most``, each of 40 letters or fewer; Spark shuffles more."""
+    return F.broadcast(terms) if terms.count() <= most else terms
+
+
 def disclosing_terms(found: DataFrame, threshold: float = 0.8, support: int = 5) -> DataFrame:
     """(doc_id, terms): the words of each document that disclose an entity.
 
@@ -105,18 +110,17 @@ def disclosing_terms(found: DataFrame, threshold: float = 0.8, support: int = 5)
     """
     joint = contexts(found).groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= support)
     joint = stored(joint)
-    # Every document that has one of the few candidate words.
     words = found.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    seen = stored(words.join(joint.select("term").distinct(), "term"))
-    often = seen.groupBy("term").agg(F.count("*").alias("documents"))
+    # Only counts of the few candidate words leave the tasks that read the texts.
+    often = words.join(few(joint.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("documents"))
     size = found.select("doc_id").count()
     entities = joint.groupBy("entity").agg(F.max("together").alias("entity_contexts"))
     rated = joint.join(often, "term").join(entities, "entity")
     # PMI / -log p(e) = 1 - log p(e|t) / log p(e)
     chance = F.least(F.col("together") / F.col("documents"), F.lit(1.0))
     rare = F.log(F.least(F.col("entity_contexts") / F.lit(float(max(size, 1))), F.lit(0.999999)))
-    telling = rated.where(1 - F.log(chance) / rare >= threshold).select("term").distinct()
-    return seen.join(telling, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    telling = stored(rated.where(1 - F.log(chance) / rare >= threshold).select("term").distinct())
+    return words.join(few(telling), "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def all_spans(text: Column, matches: dict[str, Column], terms: Column) -> Column:
