@@ -90,6 +90,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("default_date", _S),
         ("source_channel", _S),
     ),
+    "tutorial_repayments": _schema(
+        ("payment_id", _L),
+        ("loan_id", _L),
+        ("payment_date", _DT),
+        ("amount_paid", _D),
+    ),
 }
 
 INVESTIGATION_TABLES = ("dim_state", "dim_city", "institutions", "customers", "loans")
@@ -97,7 +103,7 @@ TUTORIAL_TABLES = ("tutorial_states", "tutorial_cities", "tutorial_customers", "
 ALL_TABLES = INVESTIGATION_TABLES + TUTORIAL_TABLES
 
 # Key of each table whose repeated rows are re-delivered copies.
-COPY_KEYS = {"customers": "customer_id", "loans": "loan_id"}
+COPY_KEYS = {"customers": "customer_id", "loans": "loan_id", "tutorial_repayments": "payment_id"}
 
 
 def table_path(folder: str, name: str) -> str:

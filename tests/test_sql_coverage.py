@@ -6,14 +6,15 @@ from tests import (
     test_generation,
     test_portfolio,
     test_quality,
+    test_repayments,
     test_risk_time,
     test_studies,
     test_trends,
     test_tutorial,
 )
 
-MODULES = (test_basics, test_generation, test_portfolio, test_quality, test_risk_time, test_studies, test_trends,
-           test_tutorial)
+MODULES = (test_basics, test_generation, test_portfolio, test_quality, test_repayments, test_risk_time, test_studies,
+           test_trends, test_tutorial)
 
 
 def _compared_names():
