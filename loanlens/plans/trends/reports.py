@@ -20,6 +20,8 @@ from loanlens.functions.columns import count_where, crores, money, month_key, pc
 from loanlens.operators.periods import month_index, month_of_index, month_spine, previous, running_sum, total
 from loanlens.operators.ranking import global_rank
 from loanlens.operators.statistics import fetch_one
+from loanlens.session import ensure_checkpoint_dir
+from loanlens.sources import catalog
 from loanlens.sources.book import Book
 
 
@@ -228,6 +230,79 @@ def trend_forecast(loans: DataFrame, horizon: int = 6) -> DataFrame:
     ).orderBy("month_index")
 
 
+def segment_trend_forecast(loans: DataFrame, by: str = "loan_purpose", horizon: int = 6) -> DataFrame:
+    """The straight-line trend of monthly loans of each value of ``by``, extended ``horizon`` months.
+
+    A segment has a count, perhaps 0, in every month in which the book has
+    loans, so the segments' forecasts add up to the book's.  Months without
+    loans of a segment add nothing to its sums and need no rows.
+    """
+    ensure_checkpoint_dir(loans.sparkSession)
+    month = month_index(month_key("disbursement_date"))
+    counts = loans.where(F.col("disbursement_date").isNotNull()).groupBy(F.col(by).alias("_s"), month.alias("_i")).agg(F.count(F.lit(1)).alias("_y"))
+    counts = counts.checkpoint()
+    # One number per calendar month of the book.
+    (months,) = fetch_one(counts.agg(F.sort_array(F.collect_set("_i"))))
+    first, last = (months[0], months[-1]) if months else (0, 0)
+    n, st, stt = len(months), sum(m - first for m in months), sum((m - first) ** 2 for m in months)
+    den = n * stt - st * st
+
+    def exact(number: int) -> Column:
+        return F.lit(Decimal(number)).cast("decimal(18,0)")
+
+    sums = counts.groupBy("_s").agg(
+        F.sum("_y").cast("decimal(18,0)").alias("sy"), F.sum(F.col("_y") * (F.col("_i") - first)).cast("decimal(18,0)").alias("sty")
+    )
+    slope = (exact(n) * F.col("sty") - exact(st) * F.col("sy")).cast("double")
+    intercept = (exact(stt) * F.col("sy") - exact(st) * F.col("sty")).cast("double")
+    known = F.lit(den != 0)
+    lines = sums.select(
+        F.col("_s").cast("string").alias("segment"),
+        F.when(known, slope / float(den or 1)).alias("slope"),
+        F.when(known, intercept / float(den or 1)).alias("intercept"),
+        F.explode(F.array(*(F.lit(last - first + k).cast("long") for k in range(1, horizon + 1)))).alias("month_index"),
+    )
+    return lines.select(
+        "segment",
+        month_of_index(F.col("month_index") + first).alias("forecast_month"),
+        "month_index",
+        (F.col("intercept") + F.col("slope") * F.col("month_index")).alias("forecast_loans"),
+        "slope",
+        "intercept",
+    ).orderBy("segment", "month_index")
+
+
+CUBE = ("cohort_month", "region", "institution_type", "income_bracket")
+DASHBOARD_SCHEMA = "risk_dashboard"
+
+
+def risk_dashboard_cube(
+    loans: DataFrame, customers: DataFrame, cities: DataFrame, states: DataFrame, institutions: DataFrame
+) -> DataFrame:
+    """Loans, borrowers, value and default rate by month, region, institution type and income, with all subtotals.
+
+    A dimension summed over holds 'All'.  Loans are first summed per borrower
+    and combination, so the sixteen groupings repeat those rows, not the loans.
+    """
+    places = cities.select("city_id", "state_id").join(states.select("state_id", "region"), "state_id")
+    people = customers.select("customer_id", "city_id", "income_bracket").join(places, "city_id")
+    sold = loans.join(institutions.select("institution_id", "institution_type"), "institution_id")
+    per = sold.groupBy("customer_id", month_key("disbursement_date").alias("cohort_month"), "institution_type").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(money("loan_amount")).alias("_v"), count_where(defaulted()).alias("_d")
+    )
+    cube = per.join(people, "customer_id").cube(*CUBE).agg(
+        F.sum("_n").alias("total_loans"),
+        F.count_distinct("customer_id").alias("total_borrowers"),
+        crores(F.sum("_v")).alias("total_value_cr"),
+        F.sum("_d").alias("defaulted_loans"),
+        *(F.grouping(c).alias(f"_all_{c}") for c in CUBE),
+    )
+    names = [F.when(F.col(f"_all_{c}") == 1, "All").otherwise(F.col(c)).alias(c) for c in CUBE]
+    measures = ["total_loans", "total_borrowers", "total_value_cr", "defaulted_loans"]
+    # Without loans there is no grand total either.
+    return cube.where("total_loans > 0").select(*names, *measures, pct("defaulted_loans", "total_loans").alias("default_rate_pct"))
+
+
 DRIVERS = ("city", "tier", "institution_type", "campaign", "weekday", "loan_purpose")
 
 
@@ -516,6 +591,19 @@ def trend_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return trend_forecast(Book(spark, folder).loans("disbursement_date"))
 
 
+def segment_trend_forecast_job(spark: SparkSession, folder: str, by: str = "loan_purpose", horizon: int = 6) -> DataFrame:
+    return segment_trend_forecast(Book(spark, folder).loans("disbursement_date", by), by, horizon)
+
+
+def risk_dashboard_cube_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's rows, kept as the table ``risk_dashboard.cube``."""
+    b = Book(spark, folder)
+    loans = b.loans("customer_id", "institution_id", "disbursement_date", "loan_amount", "loan_status")
+    rows = risk_dashboard_cube(loans, b.customers("city_id", "income_bracket"), b.raw("dim_city"), b.raw("dim_state"), b.raw("institutions"))
+    catalog.ensure_schema(spark, DASHBOARD_SCHEMA)
+    return catalog.save(rows, DASHBOARD_SCHEMA, "cube")
+
+
 def vintage_curves(loans: DataFrame) -> DataFrame:
     """Cumulative default rate of each monthly disbursement cohort by months on book.
 

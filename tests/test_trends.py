@@ -16,6 +16,8 @@ CASES = [
     ("year_over_year", t.year_over_year_job, True),
     ("seasonal_index", t.seasonal_index_job, True),
     ("trend_forecast", t.trend_forecast_job, True),
+    ("segment_trend_forecast", t.segment_trend_forecast_job, False),
+    ("risk_dashboard_cube", t.risk_dashboard_cube_job, False),
     ("default_rate_by_driver", t.default_rate_by_driver_job, True),
     ("cumulative_customers", t.cumulative_customers_job, True),
     ("dq_currency_normalise", t.dq_currency_normalise, False),
@@ -52,3 +54,18 @@ def test_approximate_decile_keeps_rank_band(spark, scale):
     assert abs(at_or_below / n - 0.9) <= 0.01
     assert totals.where(F.col("v") == cut).count() >= 1
     assert len(rows) == totals.where(F.col("v") >= cut).count()
+
+
+def test_segment_forecasts_add_up_to_the_book(spark):
+    loans = t.Book(spark, sf_dir("odd")).loans("disbursement_date", "loan_purpose")
+    book = {r.forecast_month: r.forecast_loans for r in t.trend_forecast(loans).collect()}
+    parts = t.segment_trend_forecast(loans).groupBy("forecast_month").agg(F.sum("forecast_loans").alias("n")).collect()
+    assert {r.forecast_month: r.n for r in parts} == pytest.approx(book)
+
+
+def test_segment_forecast_needs_two_months(spark):
+    loans = spark.createDataFrame([("2024-01-05", "A"), ("2024-01-09", None)], "disbursement_date string, loan_purpose string")
+    loans = loans.withColumn("disbursement_date", F.to_date("disbursement_date"))
+    rows = t.segment_trend_forecast(loans, horizon=1).collect()
+    assert {tuple(r) for r in rows} == {(s, "2024-02", 1, None, None, None) for s in ("A", None)}
+    assert t.segment_trend_forecast(loans.limit(0)).collect() == []
