@@ -34,6 +34,8 @@ def build_session(master: str | None = None, app: str = "loanlens", **conf: str)
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # What streams remember may outgrow memory.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for k, v in defaults.items():

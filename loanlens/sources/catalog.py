@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 #: Table property that marks a table as written by this library.
 OWNER = "loanlens.saved"
@@ -30,14 +31,28 @@ def qualified(schema: str | None, table: str) -> str:
     return f"`{schema}`.`{table}`" if schema else f"`{table}`"
 
 
+def location(spark: SparkSession, schema: str | None) -> str:
+    """The folder that holds a schema's tables."""
+    return spark.catalog.getDatabase(schema or spark.catalog.currentDatabase()).locationUri.rstrip("/")
+
+
 def save(df: DataFrame, schema: str | None, table: str, fmt: str = "parquet") -> DataFrame:
     """Replace ``schema.table`` with ``df`` and return the written table."""
-    spark, name = df.sparkSession, qualified(schema, table)
-    home = spark.catalog.getDatabase(schema or spark.catalog.currentDatabase()).locationUri
-    path = f"{home.rstrip('/')}/{table}-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{location(spark, schema)}/{table}-{uuid.uuid4().hex}"
     df.write.format(fmt).save(path)
+    return point(spark, schema, table, path, fmt)
+
+
+def point(spark: SparkSession, schema: str | None, table: str, path: str, fmt: str = "parquet", columns: StructType | None = None) -> DataFrame:
+    """Let ``schema.table`` stand for the files in ``path`` and return it.
+
+    ``columns`` are read from the files unless given, as they must be where there may be none.
+    """
+    name = qualified(schema, table)
+    declared = "(" + ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in columns) + ")" if columns else ""
     forget(spark, schema, [table])
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}' TBLPROPERTIES ('{OWNER}' = 'true')")
+    spark.sql(f"CREATE TABLE {name} {declared} USING {fmt} LOCATION '{path}' TBLPROPERTIES ('{OWNER}' = 'true')")
     return spark.table(name)
 
 

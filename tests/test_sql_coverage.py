@@ -4,6 +4,7 @@ from loanlens.plans import query_sql_names
 from tests import (
     test_basics,
     test_generation,
+    test_monitoring,
     test_portfolio,
     test_quality,
     test_repayments,
@@ -13,7 +14,7 @@ from tests import (
     test_tutorial,
 )
 
-MODULES = (test_basics, test_generation, test_portfolio, test_quality, test_repayments, test_risk_time, test_studies,
+MODULES = (test_basics, test_generation, test_monitoring, test_portfolio, test_quality, test_repayments, test_risk_time, test_studies,
            test_trends, test_tutorial)
 
 
