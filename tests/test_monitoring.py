@@ -2,9 +2,10 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from loanlens.plans import query_sql
-from loanlens.plans.monitoring import drift, intake
+from loanlens.plans.monitoring import default_model, drift, intake
 from loanlens.sources.tables import SCHEMAS
 from tests.conftest import sf_dir
 from tests.oracle import compare
@@ -69,3 +70,26 @@ def test_intake_without_faulty_loans(spark, tmp_path):
     folder = str(tmp_path / "book")
     _delivery(spark, folder, [(1, 1.0, "2023-01-01", "2023-01-09", "Active")])
     assert [tuple(r) for r in intake.loan_intake_stream(spark, folder).collect()] == [("2023-01", 1, 0, 1.0, 0, 0.0)]
+
+
+def test_default_risk_ranks_newer_loans(spark, sf001):
+    scored = default_model.default_risk_model(spark, sf001)
+    report = spark.table(f"{default_model.MODEL_SCHEMA}.model_report").first()
+    assert scored.count() == report.scored_loans == scored.where("default_probability between 0 and 1").count()
+    assert report.area_under_roc > 0.6
+    assert abs(report.mean_probability - report.default_rate) < 0.03
+    assert PipelineModel.load(report.model_path).stages
+
+
+def _example(spark, rows):
+    names = list(default_model.inputs())
+    return spark.createDataFrame([(i, float(y), *[v] * len(names)) for i, y, v in rows], ["loan_id", "label", *names])
+
+
+def test_default_risk_of_unseen_and_constant_inputs(spark):
+    past = _example(spark, [(k, k % 4 == 0, "missing" if k % 2 else "a") for k in range(40)])
+    new = _example(spark, [(1, 0, "a"), (2, 0, "missing"), (3, 0, "never seen")])
+    a, missing, unseen = (r.default_probability for r in default_model.score(default_model.train(past), new).orderBy("loan_id").collect())
+    assert missing < unseen < 1 and missing < a
+    safe = default_model.train(past.withColumn("label", past.label * 0))
+    assert [r.default_probability for r in default_model.score(safe, new).collect()] == [0, 0, 0]
