@@ -193,7 +193,8 @@ def _verified(rows: list, items: list, similarity: float) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaks = find_leaks(docs, items, similarity, doc_id, text).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, docs[doc_id] == leaks["_leak"], "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, text: str = "text") -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item, whatever their ids."""
+    keyed = docs.withColumn("_leak", F.xxhash64(F.col(text).cast("string")))
+    leaks = find_leaks(keyed, items, similarity, "_leak", text).select(F.col("doc_id").alias("_leak")).distinct()
+    return keyed.join(leaks, "_leak", "left_anti").select(*docs.columns)

@@ -218,6 +218,20 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with only the document of smallest id of each group of near duplicates."""
-    found = near_duplicates(docs, shingle, radius, doc_id, text).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(found, docs[doc_id] == found.doc_id, "left_semi")
+    """One row of ``docs`` for each group of near duplicates: the one of smallest id.
+
+    Rows are told apart by id and text, so a row without an id is kept if
+    nothing resembles it, and of rows that repeat an id only one stays.
+    Within a group a row with an id goes before one without.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(F.col(doc_id).cast("long"), F.col(text).cast("string")))
+    groups = near_duplicates(keyed, shingle, radius, "_row", text).groupBy("doc_id", "component_id").agg(F.count("*").alias("copies"))
+    ids = keyed.select("_row", F.col(doc_id).cast("long").alias("_id")).distinct()
+    order = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_row", "copies")
+    chosen = groups.join(ids, groups.doc_id == ids["_row"]).groupBy("component_id").agg(F.min(order).alias("first"))
+    chosen = stored(chosen.select("first._row", "first.copies"))
+    single = keyed.join(chosen.where("copies = 1"), "_row", "left_semi").select(*docs.columns)
+    # Rows equal in id and text may differ elsewhere: the choice among them must not depend on their order.
+    whole = F.struct(*docs.columns)
+    repeated = keyed.join(chosen.where("copies > 1"), "_row", "left_semi").groupBy("_row").agg(F.min_by(whole, F.xxhash64(F.to_json(whole))).alias("row"))
+    return single.unionAll(repeated.select("row.*"))

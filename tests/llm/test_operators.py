@@ -140,6 +140,19 @@ def test_simhash_groups_match_brute_force(documents, prose, limit):
     assert {i: r.component_id for i, r in got.items()} == group
 
 
+def test_one_row_of_each_group_stays(spark, documents, prose):
+    rows = [(None, prose(1)), (None, prose(2)), (3, prose(2)), (4, prose(4)), (4, prose(4)), (4, prose(5)), (None, prose(6)), (None, prose(6))]
+    docs = documents(*rows)
+    kept = simhash.keep_one_of_each(docs)
+    want = [(None, prose(1)), (3, prose(2)), (4, prose(4)), (4, prose(5)), (None, prose(6))]
+    assert sorted((r.doc_id, r.text) for r in kept.fillna(-1).collect()) == sorted((i or -1, t) for i, t in want)
+    assert kept.columns == docs.columns
+    # A leak is dropped and its neighbours stay, although none has an id.
+    items = spark.createDataFrame([(1, prose(6))], "item_id long, text string")
+    clean = decontaminate.drop_contaminated(kept, items)
+    assert sorted(r.text for r in clean.collect()) == sorted(t for _, t in want[:-1])
+
+
 def test_personal_data_matches_plain_patterns(documents, prose):
     # Made-up addresses and numbers for the test.
     text = "anna.b@mail.example.org, 10.0.0.255 or 10.0.0.256; 4111 1111 1111 1111 and 4111111111111112, call +1 202 555-0123 or +1 2"
