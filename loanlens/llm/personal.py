@@ -80,47 +80,49 @@ def with_base_spans(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def contexts(found: DataFrame) -> DataFrame:
-    """(entity, term, context): the words up to five before and after each match."""
+    """(entity, copy, term): the words up to five before and after each match, once for each different text."""
 
     def entities(kind: str) -> Column:
         name = F.lit(f"{kind}:")
         return F.transform(kind, lambda h: F.struct(F.concat(name, F.lower(h["found"])).alias("entity"), h["start"].alias("start"), h["stop"].alias("stop")))
 
-    at = found.select("text", F.explode(F.concat(*map(entities, PATTERNS))).alias("e"))
+    at = found.select("text", "copy", F.explode(F.concat(*map(entities, PATTERNS))).alias("e"))
     start, stop = F.col("e.start").cast("int"), F.col("e.stop").cast("int")
     begin = F.greatest(start - CONTEXT_CHARS, F.lit(0))
     before = F.regexp_extract_all(F.lower(F.substring(F.col("text"), begin + 1, start - begin)), F.lit(WORD), F.lit(0))
     after = F.regexp_extract_all(F.lower(F.substring(F.col("text"), stop + 1, F.lit(CONTEXT_CHARS))), F.lit(WORD), F.lit(0))
     near = F.concat(F.slice(before, F.greatest(F.size(before) - (CONTEXT_WORDS - 1), F.lit(1)), CONTEXT_WORDS), F.slice(after, 1, CONTEXT_WORDS))
-    near = at.select("e.entity", near.alias("near")).select("entity", F.xxhash64("near").alias("context"), "near").distinct()
-    return near.select("entity", "context", F.explode(F.array_distinct("near")).alias("term"))
+    return at.select("e.entity", "copy", F.explode(F.array_distinct(near)).alias("term")).distinct()
 
 
-def few(terms: DataFrame, most: int = 200_000) -> DataFrame:
-    """``terms`` to be broadcast if there are at most ``most``, each of 40 letters or fewer; Spark shuffles more."""
-    return F.broadcast(terms) if terms.count() <= most else terms
+def few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``rows``, words of 40 letters or numbers, to be broadcast if there are at most ``most``; Spark shuffles more."""
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
-def disclosing_terms(found: DataFrame, threshold: float = 0.8, support: int = 5) -> DataFrame:
-    """(doc_id, terms): the words of each document that disclose an entity.
+def disclosing_terms(found: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """(doc_id, copy, terms): the words of each document that disclose an entity.
 
-    With p estimated from the share of documents, a word t discloses an entity e
-    if ``PMI(e; t) >= threshold * -log p(e)`` and t stands beside e in at least
-    ``support`` different contexts, so that copies of one passage prove nothing.
+    With p estimated from the share of different texts, a word t discloses an
+    entity e if ``PMI(e; t) >= threshold * -log p(e)``.  Only words beside
+    e in five texts or more are judged.  Copies of a text count once on both sides.
     """
-    joint = contexts(found).groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= support)
-    joint = stored(joint)
-    words = found.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    # Only counts of the few candidate words leave the tasks that read the texts.
-    often = words.join(few(joint.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("documents"))
-    size = found.select("doc_id").count()
-    entities = joint.groupBy("entity").agg(F.max("together").alias("entity_contexts"))
+    found = found.withColumn("copy", F.xxhash64("text"))
+    beside = stored(contexts(found))
+    joint = beside.groupBy("entity", "term").agg(F.count("*").alias("together")).where("together >= 5")
+    entities = beside.select("entity", "copy").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
+    copies = stored(found.groupBy("copy").agg(F.count("*").alias("copies")))
+    size = copies.count()
+    words = found.select("doc_id", "copy", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    # Only counts of the words beside entities leave the tasks that read the texts.
+    near = words.join(few(beside.select("term").distinct()), "term").join(few(copies.where("copies > 1")), "copy", "left")
+    often = near.groupBy("term").agg(F.round(F.sum(F.coalesce(1 / F.col("copies"), F.lit(1.0)))).alias("texts"))
     rated = joint.join(often, "term").join(entities, "entity")
     # PMI / -log p(e) = 1 - log p(e|t) / log p(e)
-    chance = F.least(F.col("together") / F.col("documents"), F.lit(1.0))
-    rare = F.log(F.least(F.col("entity_contexts") / F.lit(float(max(size, 1))), F.lit(0.999999)))
+    chance = F.col("together") / F.greatest("texts", "together")
+    rare = F.log(F.least(F.col("entity_texts") / F.lit(float(max(size, 1))), F.lit(0.999999)))
     telling = stored(rated.where(1 - F.log(chance) / rare >= threshold).select("term").distinct())
-    return words.join(few(telling), "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    return words.join(few(telling), "term").groupBy("doc_id", "copy").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def all_spans(text: Column, matches: dict[str, Column], terms: Column) -> Column:
@@ -136,7 +138,7 @@ def all_spans(text: Column, matches: dict[str, Column], terms: Column) -> Column
 
 
 def find_personal_data(
-    docs: DataFrame, threshold: float = 0.8, support: int = 5, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """(doc_id, text, spans): spans as (start, rank, stop), sorted; ``KINDS[rank]`` names the kind.
 
@@ -144,8 +146,8 @@ def find_personal_data(
     has no span.  Spans of different kinds may overlap.
     """
     found = with_base_spans(docs, doc_id, text)
-    terms = disclosing_terms(found, threshold, support)
-    joined = found.join(terms.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
+    terms = disclosing_terms(found, threshold).select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "terms")
+    joined = found.join(terms, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_copy")), "left")
     spans = all_spans(F.col("text"), {k: F.col(k) for k in PATTERNS}, F.col("terms"))
     return joined.select("doc_id", "text", spans.alias("spans"))
 
@@ -171,7 +173,7 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, rest).otherwise(text)
 
 
-def redact(docs: DataFrame, threshold: float = 0.8, support: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def redact(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with personal data and disclosing words replaced; a NULL text stays NULL.
 
     A column ``n_chars`` is brought up to date if there is one.
@@ -179,8 +181,9 @@ def redact(docs: DataFrame, threshold: float = 0.8, support: int = 5, doc_id: st
     raw = docs.withColumn("_text", F.coalesce(F.col(text).cast("string"), F.lit("")))
     found = raw.select("*", *(base_matches(F.col("_text"), k).alias(f"_{k}") for k in PATTERNS))
     matches = found.select(F.col(doc_id).cast("long").alias("doc_id"), F.col("_text").alias("text"), *(F.col(f"_{k}").alias(k) for k in PATTERNS))
-    terms = disclosing_terms(matches, threshold, support).select(F.col("doc_id").alias("_id"), F.col("terms").alias("_terms"))
-    joined = found.join(terms, found[doc_id] == terms["_id"], "left")
+    terms = disclosing_terms(matches, threshold).select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), F.col("terms").alias("_terms"))
+    same = found[doc_id].cast("long").eqNullSafe(terms["_id"]) & (F.xxhash64("_text") == terms["_copy"])
+    joined = found.join(terms, same, "left")
     spans = all_spans(F.col("_text"), {k: F.col(f"_{k}") for k in PATTERNS}, F.col("_terms"))
     clean = joined.withColumn("_spans", spans).withColumn(text, F.when(F.col(text).isNotNull(), redacted(F.col("_text"), F.col("_spans"))))
     if "n_chars" in docs.columns:

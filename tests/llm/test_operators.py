@@ -177,6 +177,14 @@ def test_words_that_give_an_address_away_are_removed(documents, prose):
     assert personal.redact(docs).columns == docs.columns
 
 
+def test_copies_do_not_hide_a_name(documents, prose):
+    # A made-up name and address in a page copied 300 times and in five more texts.
+    rows = [(1000 + i, f"{prose(9, 20)} marrowby ann@host.example.org {prose(10, 20)}") for i in range(300)]
+    rows += [(10 + i, f"{prose(i + 20, 20)} marrowby ann@host.example.org {prose(i + 90, 20)}") for i in range(5)]
+    rows += [(i, prose(i)) for i in range(100, 400)]
+    assert not any("marrowby" in r.text for r in personal.redact(documents(*rows)).collect())
+
+
 def test_quality_rules_hold_on_unseen_texts(spark, documents, prose):
     def text(i):
         return prose(i) if i % 2 else re.sub(" ", "### ", prose(i))
