@@ -100,16 +100,25 @@ def few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
+def surely(hits: Column, trials: Column) -> Column:
+    """The share that ``hits`` of ``trials`` prove with 95 % confidence (lower Wilson bound)."""
+    share, z = hits / trials, 1.645
+    spread = z * F.sqrt(share * (1 - share) / trials + z * z / (4 * trials * trials))
+    return (share + z * z / (2 * trials) - spread) / (1 + z * z / trials)
+
+
 def disclosing_terms(found: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, copy, terms): the words of each document that disclose an entity.
 
     With p estimated from the share of different texts, a word t discloses an
-    entity e if ``PMI(e; t) >= threshold * -log p(e)``.  Only words beside
-    e in five texts or more are judged.  Copies of a text count once on both sides.
+    entity e if ``PMI(e; t) >= threshold * -log p(e)``.  For p(e|t) counts what
+    the texts with t prove: a word met once beside e says less than one that
+    stands there each time, but an entity met once can be disclosed too.
+    Copies of a text count once on both sides.
     """
     found = found.withColumn("copy", F.xxhash64("text"))
     beside = stored(contexts(found))
-    joint = beside.groupBy("entity", "term").agg(F.count("*").alias("together")).where("together >= 5")
+    joint = beside.groupBy("entity", "term").agg(F.count("*").alias("together"))
     entities = beside.select("entity", "copy").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
     copies = stored(found.groupBy("copy").agg(F.count("*").alias("copies")))
     size = copies.count()
@@ -119,7 +128,7 @@ def disclosing_terms(found: DataFrame, threshold: float = 0.8) -> DataFrame:
     often = near.groupBy("term").agg(F.round(F.sum(F.coalesce(1 / F.col("copies"), F.lit(1.0)))).alias("texts"))
     rated = joint.join(often, "term").join(entities, "entity")
     # PMI / -log p(e) = 1 - log p(e|t) / log p(e)
-    chance = F.col("together") / F.greatest("texts", "together")
+    chance = surely(F.col("together"), F.greatest("texts", "together"))
     rare = F.log(F.least(F.col("entity_texts") / F.lit(float(max(size, 1))), F.lit(0.999999)))
     telling = stored(rated.where(1 - F.log(chance) / rare >= threshold).select("term").distinct())
     return words.join(few(telling), "term").groupBy("doc_id", "copy").agg(F.sort_array(F.collect_set("term")).alias("terms"))

@@ -185,6 +185,15 @@ def test_copies_do_not_hide_a_name(documents, prose):
     assert not any("marrowby" in r.text for r in personal.redact(documents(*rows)).collect())
 
 
+def test_names_beside_rarely_met_addresses_are_removed(documents, prose):
+    # A made-up name that stands beside the same made-up address in two texts.
+    rows = [(i, f"{prose(i, 20)} quillfeather zed@host.example.org {prose(i + 70, 20)}") for i in range(2)]
+    rows += [(i, prose(i)) for i in range(100, 400)]
+    clean = by_id(personal.redact(documents(*rows)))
+    assert not any("quillfeather" in r.text for r in clean.values())
+    assert all(clean[i].text == text for i, text in rows[2:])
+
+
 def test_quality_rules_hold_on_unseen_texts(spark, documents, prose):
     def text(i):
         return prose(i) if i % 2 else re.sub(" ", "### ", prose(i))
