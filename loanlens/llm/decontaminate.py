@@ -1,12 +1,9 @@
 """Find benchmark items in training documents, also where words were changed.
 
-The CGK random walk maps a sequence of words to another one so that a small
-edit distance becomes a small Hamming distance: the walk reads a word, writes
-it down, and a random bit of that word decides whether to move on.  Sampling
-places of the walk gives keys on which slightly edited copies still collide.
-Several independent walks, started at every word of the documents
-and of the items, reach the wanted recall; every hit is then verified by
-its exact edit distance.
+An item with at most ``e`` edited words, cut into ``e + 1`` segments, has at
+least one segment left intact.  So each item is cut that way, the segments are
+looked up at every word of the documents, and every hit is verified by its exact
+edit distance.  No item within the wanted similarity is missed.
 """
 
 from __future__ import annotations
@@ -15,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Walk length and number of sampled places of each repetition. The first walk
-#: reads at most eight words, so it fits into the shortest item.
-WALKS = ((8, 7), (11, 8), (14, 9))
-MIN_WORDS = 8
+#: Items of fewer words are not searched for.
+MIN_EDITED = 8
 ITEMS_AT_ONCE = 5_000
-SLICE = 1 << 14
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: White space in place of every ASCII character but letters and digits.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -47,70 +42,62 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def walk_keys(hashes: np.ndarray, starts: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sampled key of one walk from each start and the last word it read."""
-    steps, samples = WALKS[walk]
-    chosen = set(np.random.default_rng(100 + walk).permutation(steps)[:samples].tolist()) | {0}
-    padded = np.concatenate([hashes, np.arange(1, steps + 1, dtype=np.uint64)])
-    at, key, last = starts.copy(), np.full(len(starts), walk + 1, np.uint64), starts
-    for step in range(steps):
-        word = padded[at]
-        if step in chosen:
-            key = (key ^ word) * _STEP
-            key ^= key >> np.uint64(29)
-            last = at.copy() if step >= max(chosen) else last
-        # Bit ``step`` of a fresh mix of the word is the walk's coin.
-        at = at + (word >> np.uint64((step * 5 + walk * 13) % 61) & np.uint64(1)).astype(np.int64)
-    return key, last
+def run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A key of the ``size`` words from each place on that leaves room for them."""
+    count = max(0, len(hashes) - size + 1)
+    key = np.full(count, size, np.uint64)
+    for k in range(size):
+        key = (key ^ hashes[k : k + count]) * _STEP
+        key ^= key >> np.uint64(29)
+    return key
+
+
+def edits_allowed(words: int, similarity: float) -> int:
+    return int(words * (1 - similarity) + 1e-9) if words >= MIN_EDITED else 0
 
 
 @dataclass
 class Index:
-    """Keys of the items' walks, sorted, with a bit table that rules most keys out at once."""
+    """Keys of the items' segments by their length, sorted, with a bit table that rules most keys out at once."""
 
     items: list[tuple[int, list[bytes]]]
-    keys: np.ndarray
-    owner: np.ndarray
-    start: np.ndarray
+    #: Segment length: (keys, item of each, words before the segment in its item).
+    segments: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
     table: np.ndarray
 
     @classmethod
-    def of(cls, items: list[tuple[int, str]]) -> Index:
-        kept = [(i, w) for i, t in items if len(w := words_of(t)) >= MIN_WORDS]
-        keys, owner, start = [], [], []
+    def of(cls, items: list[tuple[int, str]], similarity: float) -> Index:
+        kept = [(i, w) for i, t in items if len(w := words_of(t)) >= MIN_EDITED]
+        rows: dict[int, list[tuple[int, int, int]]] = {}
         for n, (_, words) in enumerate(kept):
             hashes = word_hashes(words)
-            starts = np.arange(len(words) - MIN_WORDS + 1)
-            walks = [walk_keys(hashes, starts, walk) for walk in range(len(WALKS))]
-            # A walk that lingers on two or three common words says little; only an item without others keeps those.
-            least = 4 if any(((last < len(words)) & (last - starts >= 4)).any() for _, last in walks) else 0
-            for found, last in walks:
-                good = (last < len(words)) & (last - starts >= least)
-                keys.append(found[good])
-                owner.append(np.full(int(good.sum()), n))
-                start.append(starts[good])
-        joined = np.concatenate([np.zeros(0, np.uint64), *keys])
-        order = np.argsort(joined, kind="stable")
+            parts = min(edits_allowed(len(words), similarity) + 1, len(words))
+            cuts = [len(words) * k // parts for k in range(parts + 1)]
+            for a, b in pairwise(cuts):
+                rows.setdefault(b - a, []).append((int(run_keys(hashes[a:b], b - a)[0]), n, a))
         table = np.zeros(1 << 22, bool)
-        table[(joined >> np.uint64(42)).astype(np.int64)] = True
-        none = np.zeros(0, np.int64)
-        return cls(kept, joined[order], np.concatenate([none, *owner])[order], np.concatenate([none, *start])[order], table)
-
-    def candidates(self, hashes: np.ndarray) -> set[tuple[int, int]]:
-        """(item, place in the document at which it would start)."""
-        found = set()
-        for at in range(0, len(hashes), SLICE):
-            # A walk reads no further than its number of steps.
-            near = hashes[at : at + SLICE + max(WALKS)[0]]
-            starts = np.arange(min(SLICE, len(hashes) - at))
-            for walk in range(len(WALKS)):
-                keys, _ = walk_keys(near, starts, walk)
-                maybe = np.flatnonzero(self.table[(keys >> np.uint64(42)).astype(np.int64)])
-                low = np.searchsorted(self.keys, keys[maybe], side="left")
-                high = np.searchsorted(self.keys, keys[maybe], side="right")
-                for place, a, b in zip(at + maybe[high > low], low[high > low], high[high > low], strict=True):
-                    found.update((int(self.owner[k]), int(place) - int(self.start[k])) for k in range(a, b))
-        return found
+        segments = {}
+        for size, found in rows.items():
+            keys, owner, before = zip(*sorted(found), strict=True)
+            segments[size] = np.array(keys, np.uint64), np.array(owner), np.array(before)
+            table[(segments[size][0] >> np.uint64(42)).astype(np.int64)] = True
+        return cls(kept, segments, table)
+
+    def candidates(self, hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Sorted rows (document, item, place at which the item would start) for documents that end at ``ends``."""
+        found = [np.zeros((0, 3), np.int64)]
+        for size, (known, owner, before) in self.segments.items():
+            keys = run_keys(hashes, size)
+            maybe = np.flatnonzero(self.table[(keys >> np.uint64(42)).astype(np.int64)])
+            low, high = (np.searchsorted(known, keys[maybe], side=side) for side in ("left", "right"))
+            count = high - low
+            place = np.repeat(maybe, count)
+            row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(place))
+            # The document is the one that holds the segment, wherever the item would start.
+            doc = np.searchsorted(ends, place, side="right")
+            inside = place + size <= ends[doc]
+            found.append(np.stack([doc, owner[row], place - before[row]], axis=1)[inside])
+        return np.unique(np.concatenate(found), axis=0)
 
 
 def edit_distance_within(item: list[bytes], text: list[bytes]) -> int:
@@ -134,8 +121,8 @@ def find_leaks(
 
     An item is found where some run of the document's words is at most
     ``(1 - similarity) * item_words`` word edits away from it.  Case and
-    punctuation don't count.  Items under eight words are too short to prove a
-    leak and are not searched for.  NULL texts on either side match nothing.
+    punctuation don't count.  Items under eight words are not searched
+    for.  NULL texts on either side match nothing.
     A large benchmark is searched for in blocks of bounded size, each against
     all documents.
     """
@@ -147,7 +134,7 @@ def find_leaks(
     found = None
     for block in range(blocks):
         own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = spark.sparkContext.broadcast(Index.of(sorted((r.item_id, r.text) for r in own.distinct().collect())))
+        index = spark.sparkContext.broadcast(Index.of(sorted((r.item_id, r.text) for r in own.distinct().collect()), similarity))
         hits = texts.mapInArrow(_search(index, similarity), schema)
         found = hits if found is None else found.unionAll(hits)
     return found
@@ -162,11 +149,9 @@ def _search(index, similarity: float):
                 words = [words_of(t) for t in texts]
                 sizes = np.array([len(w) for w in words])
                 ends = np.cumsum(sizes)
-                for item, place in sorted(index.value.candidates(word_hashes([w for own in words for w in own]))):
-                    # Walks may run from one document into the next: both are looked at.
-                    for d in {int(np.searchsorted(ends, max(p, 0), side="right")) for p in (place, place + MIN_WORDS - 1)}:
-                        if d < len(ids):
-                            rows.append((d + at, ids[d], item, place - int(ends[d] - sizes[d]), words[d]))
+                hashes = word_hashes([w for own in words for w in own])
+                for d, item, place in index.value.candidates(hashes, ends).tolist():
+                    rows.append((d + at, ids[d], item, place - int(ends[d] - sizes[d]), words[d]))
             yield _verified(rows, index.value.items, similarity)
 
     return search
@@ -176,7 +161,7 @@ def _verified(rows: list, items: list, similarity: float) -> pa.RecordBatch:
     best: dict[tuple[int, int, int], int] = {}
     for number, doc, item, place, words in rows:
         wanted = items[item][1]
-        slack = int(len(wanted) * (1 - similarity) + 1e-9)
+        slack = edits_allowed(len(wanted), similarity)
         if best.get((number, doc, item), slack + 1) == 0:
             continue
         near = words[max(0, place - slack) : max(0, place + len(wanted) + slack)]

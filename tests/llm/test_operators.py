@@ -48,11 +48,24 @@ def test_edited_benchmark_items_are_found(spark, documents, prose, rate):
     table = spark.createDataFrame([*items, (77, None), (78, ""), (79, "too short")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents(*docs), table).collect()}
     assert found <= {(i, i) for i, _ in items}
-    assert len(found) >= 18 if rate else len(found) == 20
+    assert len(found) == 20
     kept = decontaminate.drop_contaminated(documents(*docs), table)
     assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in found}
 
 
+@pytest.mark.parametrize("size", [8, 10, 12, 15, 20])
+def test_short_items_with_evenly_spread_edits_are_found(spark, documents, prose, size):
+    items = [(i, prose(700 + i, size)) for i in range(40)]
+    docs = []
+    for i, text in items:
+        words = text.split()
+        for k in range(size // 5):
+            words[(k * 5 + i) % size] = "changed"
+        docs.append((i, f"{prose(i, 30)} {' '.join(words)} {prose(i + 50, 20)}"))
+    found = decontaminate.find_leaks(documents(*docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
+
+
 def test_licences_are_told_apart(documents, prose):
     rows = [
         (1, f"{prose(1)}\nThis work is licensed under the GNU General Public License, version 3.\n{prose(2)}"),
