@@ -66,6 +66,14 @@ def test_short_items_with_evenly_spread_edits_are_found(spark, documents, prose,
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
 
 
+def test_an_item_cut_off_at_the_start_of_a_document_is_found(spark, documents, prose):
+    item = prose(800, 50)
+    rows = [(1, prose(1)), (2, f"{' '.join(item.split()[9:])} {prose(2)}"), (3, prose(3))]
+    table = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontaminate.find_leaks(documents(*rows).coalesce(1).orderBy("doc_id").coalesce(1), table).collect()
+    assert [(r.doc_id, r.edits) for r in found] == [(2, 9)]
+
+
 def test_licences_are_told_apart(documents, prose):
     rows = [
         (1, f"{prose(1)}\nThis work is licensed under the GNU General Public License, version 3.\n{prose(2)}"),
