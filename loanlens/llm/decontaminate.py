@@ -20,7 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Items of fewer words are not searched for.
+from loanlens.llm.winnowing import UNSPACED
+
+#: Items of fewer words count only as they are: one changed word makes another short question of them.
 MIN_EDITED = 8
 ITEMS_AT_ONCE = 5_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -28,11 +30,17 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 #: Latin-1 signs and the general punctuation block, in UTF-8.
 _SIGNS = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81].")
+_UNSPACED = re.compile(f"([{UNSPACED}])")
+#: Punctuation that goes with the unspaced scripts.
+_WIDE_SIGNS = re.compile("[\u3000-\u3004\u3008-\u3020\u3030\u30FB\uFF01-\uFF0F\uFF1A-\uFF20\uFF3B-\uFF40\uFF5B-\uFF65]")
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words without punctuation, in UTF-8."""
-    raw = (text or "").lower().encode("utf-8", "replace")
+    """Lower-case words without punctuation, in UTF-8; each character of a script without spaces is a word."""
+    text = (text or "").lower()
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \1 ", _WIDE_SIGNS.sub(" ", text))
+    raw = text.encode("utf-8", "replace")
     if b"\xc2" in raw or b"\xe2" in raw:
         raw = _SIGNS.sub(b" ", raw)
     return raw.translate(_PLAIN).split()
@@ -67,7 +75,7 @@ class Index:
 
     @classmethod
     def of(cls, items: list[tuple[int, str]], similarity: float) -> Index:
-        kept = [(i, w) for i, t in items if len(w := words_of(t)) >= MIN_EDITED]
+        kept = [(i, w) for i, t in items if (w := words_of(t))]
         rows: dict[int, list[tuple[int, int, int]]] = {}
         for n, (_, words) in enumerate(kept):
             hashes = word_hashes(words)
@@ -121,8 +129,8 @@ def find_leaks(
 
     An item is found where some run of the document's words is at most
     ``(1 - similarity) * item_words`` word edits away from it.  Case and
-    punctuation don't count.  Items under eight words are not searched
-    for.  NULL texts on either side match nothing.
+    punctuation don't count.  Items under eight words are found only where all
+    their words stand unchanged.  NULL texts on either side match nothing.
     A large benchmark is searched for in blocks of bounded size, each against
     all documents.
     """

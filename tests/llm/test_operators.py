@@ -66,6 +66,16 @@ def test_short_items_with_evenly_spread_edits_are_found(spark, documents, prose,
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
 
 
+def test_short_and_unspaced_items_are_found(spark, documents, prose):
+    items = [(1, "Who wrote the stone bridge?"), (2, "日本で一番高い山は何ですか。"), (3, "ประเทศไทยมีกี่จังหวัด")]
+    docs = [
+        (1, f"{prose(1)} who wrote the stone bridge {prose(2)}"), (2, "問題：日本で一番高い山は何ですか？答えは富士山です。"),
+        (3, f"ถาม ประเทศไทยมีกี่จังหวัด {prose(3)}"), (4, f"{prose(1)} who wrote the wooden bridge {prose(2)}"), (5, "日本の山"),
+    ]
+    found = decontaminate.find_leaks(documents(*docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 1, 0), (2, 2, 0), (3, 3, 0)]
+
+
 def test_an_item_cut_off_at_the_start_of_a_document_is_found(spark, documents, prose):
     item = prose(800, 50)
     rows = [(1, prose(1)), (2, f"{' '.join(item.split()[9:])} {prose(2)}"), (3, prose(3))]
