@@ -19,6 +19,44 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.decontaminate import word_hashes, words_of
 
+_GNU = (
+    "This {kind} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by the "
+    "Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+    "are met: {0}Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "{1}Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    " {2}Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+    "this software without specific prior written permission."
+)
+_BSD_ADVERTS = (
+    " {2}All advertising materials mentioning features or use of this software must display the following acknowledgement: This product "
+    "includes software developed by the organization."
+)
+_NUMBERS, _BULLETS = ("1. ", "2. ", "3. ", "4. "), ("", "", "", "")
+
+
+def _gnu(licence: str, name: str, version: str, kinds: tuple[str, ...]) -> list[tuple[str, str]]:
+    """The long notice of a GNU licence for each kind of work, and the short one."""
+    long = [(licence, _GNU.format(kind=k, name=name, version=version)) for k in kinds]
+    return [*long, (licence, f"This work is licensed under the GNU {name}, version {version}.")]
+
+
+def _creative_commons() -> list[tuple[str, str]]:
+    parts = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+    found = []
+    for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        name = "-".join(parts[c] for c in code.split("-"))
+        for version, scope in (("4.0", "International"), ("3.0", "Unported")):
+            found.append((f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {name} {version} {scope} License."))
+            found.append((f"CC-{code}-{version}", f"Licensed under CC {code} {version}."))
+    return found
+
+
 #: (SPDX identifier, text) of licences and of the notices by which works name them.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -43,11 +81,37 @@ TEMPLATES = (
             "provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_creative_commons(),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    *_gnu("LGPL-2.0", "Library General Public License", "2", ("library", "program")),
+    *_gnu("LGPL-2.1", "Lesser General Public License", "2.1", ("library", "program")),
+    *_gnu("LGPL-3.0", "Lesser General Public License", "3", ("library", "program")),
+    *_gnu("AGPL-3.0", "Affero General Public License", "3", ("program",)),
+    *(("BSD-2-Clause", _BSD.format(*n)) for n in (_NUMBERS, _BULLETS)),
+    *(("BSD-3-Clause", (_BSD + _BSD_NAMES).format(*n)) for n in (_NUMBERS, _BULLETS)),
+    *(("BSD-4-Clause", (_BSD + _BSD_ADVERTS + _BSD_NAMES.replace("{2}", "{3}")).format(*n)) for n in (_NUMBERS, _BULLETS)),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+             "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which "
+                "accompanies this distribution"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
+                "available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("EPL-1.0", "Licensed under the Eclipse Public License, Version 1.0."),
+    ("EPL-2.0", "Licensed under the Eclipse Public License, Version 2.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file "
+                "except in compliance with the License."),
+    ("CDDL-1.0", "The contents of this file are subject to the terms of the Common Development and Distribution License (the \"License\"). "
+                 "You may not use this file except in compliance with the License."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+             "redistribute it freely, subject to the following restrictions"),
+    ("Artistic-2.0", "Licensed under the Artistic License 2.0."),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("WTFPL", "Do What The Fuck You Want To Public License"),
+    ("EUPL-1.2", "Licensed under the European Union Public Licence, Version 1.2."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
 
@@ -68,17 +132,19 @@ class Scanner:
     licences: list[str]
     grams: list[np.ndarray]
     table: np.ndarray
+    known: np.ndarray
 
     @classmethod
     def of(cls, templates: list[tuple[str, str]]) -> Scanner:
         grams = [bigrams(word_hashes(words_of(text))) for _, text in templates]
         table = np.zeros(1 << 16, bool)
         table[(np.concatenate(grams) >> np.uint64(48)).astype(np.int64)] = True
-        return cls([name for name, _ in templates], grams, table)
+        return cls([name for name, _ in templates], grams, table, np.unique(np.concatenate(grams)))
 
     def best(self, text: np.ndarray, least: float) -> dict[str, tuple[float, int]]:
         """Highest similarity of each licence found among a text's bigrams, and the word where it starts."""
         maybe = np.flatnonzero(self.table[(text >> np.uint64(48)).astype(np.int64)])
+        maybe = maybe[np.isin(text[maybe], self.known)]
         found: list[tuple[float, int, int, str]] = []
         for name, wanted in zip(self.licences, self.grams, strict=True):
             # Two sides of the same length are this similar only if they share this many bigrams.
@@ -94,10 +160,11 @@ class Scanner:
             if rated and max(rated)[0] >= least:
                 rating, start = max(rated)
                 found.append((rating, -start, len(wanted), name))
-        # Licences worded alike match the same passage: the most similar one counts.
+        # Licences worded alike match the same passage. The one counts that explains most of it: words
+        # shared less words missing, so that a common preface gives way to the clauses that follow it.
         kept: dict[str, tuple[float, int]] = {}
         taken: list[tuple[int, int]] = []
-        for rating, start, size, name in sorted(found, key=lambda f: (-f[0], -f[2], f[3])):
+        for rating, start, size, name in sorted(found, key=lambda f: (-f[2] * (2 * f[0] - 1), -f[0], f[3])):
             if name not in kept and all(start >= b or start + size <= a for a, b in taken):
                 kept[name] = (rating, start)
                 taken.append((start, start + size))

@@ -93,6 +93,27 @@ def test_licences_are_told_apart(documents, prose):
     assert sorted(found) == [(1, "GPL-3.0", 1.0), (2, "MIT", 1.0)]
 
 
+def test_close_licences_are_told_apart(documents, prose):
+    gnu = "is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by " \
+          "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    preface = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following " \
+              "conditions are met:"
+    two = preface + " 1. Redistributions of source code must retain the copyright notice, this list of conditions and the following " \
+        "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following " \
+        "disclaimer in the documentation and/or other materials provided with the distribution."
+    three = two + " 3. Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products " \
+        "derived from this software without specific prior written permission."
+    texts = {
+        "LGPL-2.1": "This library " + gnu.format("Lesser", "2.1"), "AGPL-3.0": "This program " + gnu.format("Affero", "3"),
+        "GPL-2.0": "This program " + gnu.format("", "2"), "BSD-2-Clause": two, "BSD-3-Clause": three,
+        "EPL-2.0": "Licensed under the Eclipse Public License, Version 2.0.", "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    }
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+    rows = [(i, f"{prose(i)}\n{text}\n{end}\n{prose(i + 50)}") for i, text in enumerate(texts.values())]
+    found = licences.find_licences(documents(*rows)).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate(texts))
+
+
 def without_repeats(rows, window, keep_first):
     """Brute force: what is left of each sequence, and how much went."""
     seen, first = {}, {}
