@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import (
-    decontaminate, fm_index, language, licences, packing, personal, quality, simhash, suffixes, winnowing,
+    decontaminate, fm_index, language, licences, merkle, packing, personal, quality, repetition, simhash, suffixes, winnowing,
 )
 from loanlens.llm.storage import stored
 
@@ -96,3 +96,27 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personal.PATTERNS), F.sha2(personal.listed(base), 256).alias("base_sha256"), personal.listed(F.col("spans")).alias("spans")
     )
+
+
+def manifest_check(docs: DataFrame) -> DataFrame:
+    """Where each document stands in the manifest, and whether its text as received (``received_text``) still proves the root."""
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    received = {"received": merkle.digest(*columns, "received_text")}
+    proofs = merkle.build(docs, [*columns, "text"], bring=received).proofs()
+    return proofs.select(
+        "doc_id", F.col("name").alias("leaf"), "subroot", "root", F.sha2(merkle.proof_names(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.fold(F.col("received"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def repetition_summary(docs: DataFrame) -> DataFrame:
+    """The longest stretch of each document that repeats itself at least four times over, and checksums of all of them and of what is left."""
+    found = repetition.collapse_repetition(docs)
+    # Of equally long runs the first, then the one of smallest period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period", F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256",
+    )
