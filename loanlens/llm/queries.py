@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import (
-    decontaminate, fm_index, language, licences, merkle, packing, personal, quality, repetition, simhash, suffixes, winnowing,
+    articles, decontaminate, fm_index, language, licences, merkle, packing, personal, quality, repetition, simhash, suffixes, winnowing,
 )
 from loanlens.llm.storage import stored
 
@@ -98,6 +98,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    found = articles.extract_articles(table(spark, folder, "pages", "page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def manifest_check(docs: DataFrame) -> DataFrame:
     """Where each document stands in the manifest, and whether its text as received (``received_text``) still proves the root."""
     columns = ["doc_id", "source", "lang", "n_chars"]
