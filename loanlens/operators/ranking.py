@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from loanlens.session import ensure_checkpoint_dir
 
+#: Rows of a number and a few keys that are broadcast at most; beyond, the rows are joined by a shuffle.
+MOST_SHIFTS = 200_000
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str | None = None) -> DataFrame:
     """The first ``k`` rows by ``order``; optionally numbered 1..k in ``rank_col``.
@@ -56,53 +59,55 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(renamed, same).drop(*(f"_right_{k}" for k in keys))
 
 
-def running_count(
-    df: DataFrame,
-    order: Sequence[Column],
-    by: Sequence[str] = (),
-    weights: dict[str, Column | str] | None = None,
-) -> DataFrame:
-    """Inclusive running sums of ``weights`` within groups of ``by`` in ``order``.
-
-    ``order`` must make rows unique within a group.  With no ``weights`` the
-    result gains ``row_number`` (1, 2, ... within the group).
-
-    How it scales: one range-partitioned sort on ``by + order`` (balanced by
-    sampling, so a group holding a third of all rows spreads over many
-    partitions), checkpointed so every later step sees the same partitions.
-    Per sort partition and group, the weight totals form a table of about
-    (partitions + groups) rows; a window over it gives each partition's
-    offset.  The running sum inside a partition is a window over that one
-    partition's rows only.  No task ever holds more than one sort partition.
+def _sorted_parts(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` range-sorted by ``by`` and ``order`` and checkpointed, with each row's ``_part`` and ``_pos``.
+
+    Ranges are balanced by sampling, so a group holding a third of all rows
+    spreads over many partitions, and every later step sees the same ones.
     """
-    weights = weights or {"row_number": F.lit(1)}
-    spark: SparkSession = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    w_cols = {f"_w_{name}": (F.col(c) if isinstance(c, str) else c) for name, c in weights.items()}
-    tagged = (
-        df.withColumns(w_cols)
-        .orderBy(*[F.col(b) for b in by], *order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(*[F.col(b) for b in by], *order)
+    return placed.withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", by: Sequence[str] = ()) -> DataFrame:
+    """Number every row 1..N by ``order`` (within ``by`` groups), distributed.
+
+    ``order`` must make rows unique within a group.  After one range-partitioned
+    sort, a row's number is its position in its partition plus the rows of its
+    group in earlier ones: no second shuffle of the rows, and no task holds more
+    than one sort partition.
+    """
+    tagged = _sorted_parts(df, by, order)
     keys = ["_part", *by]
-    part_totals = tagged.groupBy(*keys).agg(*[F.sum(w).alias(w) for w in w_cols])
+    # About one row for each partition and group.
+    sizes = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.select(
-        *keys, *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(f"_off{w}") for w in w_cols]
-    )
-    within = Window.partitionBy(*keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    joined = join_null_safe(tagged, offsets, keys)
-    out = joined.withColumns(
-        {name: (F.col(f"_off_w_{name}") + F.sum(f"_w_{name}").over(within)).cast("long") for name in weights}
-    )
-    return out.drop("_part", "_pos", *w_cols, *[f"_off{w}" for w in w_cols])
+    shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
+    shifts = sizes.select(*keys, shift.alias("_shift")).checkpoint(eager=True)
+    if shifts.count() <= MOST_SHIFTS:
+        # Sent to the sorted rows, which then stay where they are.
+        shifts = F.broadcast(shifts)
+    joined = join_null_safe(tagged, shifts, keys)
+    return joined.withColumn(rank_col, F.col("_pos") + F.col("_shift")).drop("_part", "_pos", "_shift")
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", by: Sequence[str] = ()) -> DataFrame:
-    """Number every row 1..N by ``order`` (within ``by`` groups), distributed."""
-    return running_count(df, order, by, {rank_col: F.lit(1)})
+def running_sums(df: DataFrame, order: Sequence[Column], by: Sequence[str], weights: dict[str, str]) -> DataFrame:
+    """Inclusive running sums of columns within groups of ``by`` in ``order``.
+
+    ``weights`` maps each new column to the one it sums.  Works like
+    :func:`global_rank`, with a window over the rows of one sort partition at a
+    time in place of their positions.
+    """
+    tagged = _sorted_parts(df, by, order)
+    keys = ["_part", *by]
+    totals = tagged.groupBy(*keys).agg(*[F.sum(c).alias(f"_w_{name}") for name, c in weights.items()])
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_w_{name}").over(earlier), F.lit(0)).alias(f"_off_{name}") for name in weights])
+    within = Window.partitionBy(*keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    joined = join_null_safe(tagged, offsets, keys)
+    out = joined.withColumns({name: (F.col(f"_off_{name}") + F.sum(c).over(within)).cast("long") for name, c in weights.items()})
+    return out.drop("_part", "_pos", *[f"_off_{name}" for name in weights])
 
 
 def tie_ranks(
@@ -122,13 +127,8 @@ def tie_ranks(
     better values + 1.
     """
     v = F.col(value)
-    pairs = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_ties"))
-    ranked = running_count(
-        pairs,
-        [v.desc() if descending else v.asc()],
-        by,
-        {"_through": "_ties", dense_col: F.lit(1)},
-    ).withColumn(rank_col, F.col("_through") - F.col("_ties") + 1)
+    pairs = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_ties"), F.lit(1).alias("_one"))
+    ranked = running_sums(pairs, [v.desc() if descending else v.asc()], by, {"_through": "_ties", dense_col: "_one"}).withColumn(rank_col, F.col("_through") - F.col("_ties") + 1)
     return join_null_safe(df, ranked.select(*by, value, rank_col, dense_col), [*by, value])
 
 

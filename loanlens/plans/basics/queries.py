@@ -37,7 +37,7 @@ from loanlens.functions.columns import (
     sum_money_where,
 )
 from loanlens.operators.periods import following, previous, remaining_sum, running_sum, total
-from loanlens.operators.ranking import equal_count_bucket, global_rank, tie_ranks, top_k, top_n_per_group
+from loanlens.operators.ranking import equal_count_bucket, global_rank, top_k, top_n_per_group
 from loanlens.operators.statistics import fetch_one
 from loanlens.sources import catalog
 from loanlens.sources.book import Book
@@ -533,8 +533,11 @@ def institution_default_ranks(spark: SparkSession, folder: str) -> DataFrame:
         .agg(count_where(_defaulted()).alias("defaults"))
         .join(_dim(b, "institutions", "institution_id", "institution_type"), "institution_id")
     )
-    return tie_ranks(per, "defaults", ["institution_type"]).select(
-        "institution_type", "institution_id", "defaults", "rank", "dense_rank"
+    # One row per institution is left, so a plain window ranks them after a single shuffle.
+    best_first = Window.partitionBy("institution_type").orderBy(F.desc("defaults"))
+    return per.select(
+        "institution_type", "institution_id", "defaults",
+        F.rank().over(best_first).cast("long").alias("rank"), F.dense_rank().over(best_first).cast("long").alias("dense_rank"),
     )
 
 

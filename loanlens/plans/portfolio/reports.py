@@ -20,11 +20,17 @@ AT_RISK = ("Defaulted", "Overdue")
 
 
 def data_check(raw_loans: DataFrame) -> DataFrame:
-    """Loan count, number of statuses and borrowers; copies count once."""
-    return raw_loans.agg(
-        F.count_distinct("loan_id").cast("long").alias("total_loans"),
-        F.count_distinct("loan_status").cast("long").alias("status_types"),
-        F.count_distinct("customer_id").cast("long").alias("unique_customers"),
+    """Loan count, number of statuses and borrowers; copies count once.
+
+    Loans are reduced to borrowers first, so that nothing is left to count as
+    distinct but the few sets of statuses that borrowers have.
+    """
+    loans = raw_loans.select("loan_id", "customer_id", "loan_status").distinct()
+    borrowers = loans.groupBy("customer_id").agg(F.count("loan_id").alias("_n"), F.sort_array(F.collect_set("loan_status")).alias("_s"))
+    return borrowers.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_loans"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_s")))).cast("long").alias("status_types"),
+        F.count("customer_id").cast("long").alias("unique_customers"),
     )
 
 

@@ -169,11 +169,11 @@ def _repeated(raw: DataFrame, key: str, rule: str) -> DataFrame:
 def loan_book_audit(
     institutions: DataFrame, raw_customers: DataFrame, raw_loans: DataFrame, as_of: dt.date = AS_OF
 ) -> DataFrame:
-    """Rows breaking each rule: distinct offending ids and the ten smallest of them."""
-    customers = raw_customers.select("customer_id", "cibil_score", "annual_income", "employment_type").distinct()
-    loans = raw_loans.select(
-        "loan_id", "loan_amount", "disbursement_date", "application_date", "maturity_date", "program_type"
-    ).distinct()
+    """Rows breaking each rule: distinct offending ids and the ten smallest of them.
+
+    Rules are applied as the rows are read; only offending ids travel, and
+    copies of a row are collapsed among them.
+    """
     today = F.lit(as_of)
     broken = _union(
         [
@@ -183,7 +183,7 @@ def loan_book_audit(
                 {"placement_out_of_range": ~F.col("placement_rate").between(0, 100)},
             ).select("rule_name", "id"),
             _breaking(
-                customers,
+                raw_customers,
                 "customer_id",
                 {
                     "score_out_of_range": ~F.col("cibil_score").between(300, 900),
@@ -193,7 +193,7 @@ def loan_book_audit(
             ).select("rule_name", "id"),
             _repeated(raw_customers, "customer_id", "repeated_customer_rows"),
             _breaking(
-                loans,
+                raw_loans,
                 "loan_id",
                 {
                     "negative_amount": F.col("loan_amount") < 0,

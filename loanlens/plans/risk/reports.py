@@ -38,14 +38,20 @@ def borrowers(loans: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def data_check(raw_loans: DataFrame) -> DataFrame:
-    """Loan count, borrowers (reported twice), loan range, borrowers with a default."""
-    return raw_loans.agg(
-        F.count_distinct("loan_id").cast("long").alias("total_loans"),
-        F.count_distinct("customer_id").cast("long").alias("unique_customers"),
-        F.count_distinct("customer_id").cast("long").alias("customers_with_loans"),
-        F.min("loan_amount").alias("min_loan"),
-        F.max("loan_amount").alias("max_loan"),
-        F.count_distinct(F.when(defaulted(), F.col("customer_id"))).cast("long").alias("customers_with_defaults"),
+    """Loan count, borrowers (reported twice), loan range, borrowers with a default.
+
+    Copies are collapsed and loans reduced to borrowers, so nothing is left to count as distinct.
+    """
+    borrowers = raw_loans.select("loan_id", "customer_id", "loan_amount", "loan_status").distinct().groupBy("customer_id").agg(
+        F.count("loan_id").alias("_n"), F.min("loan_amount").alias("_min"), F.max("loan_amount").alias("_max"), F.max(defaulted()).alias("_d")
+    )
+    return borrowers.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_loans"),
+        F.count("customer_id").cast("long").alias("unique_customers"),
+        F.count("customer_id").cast("long").alias("customers_with_loans"),
+        F.min("_min").alias("min_loan"),
+        F.max("_max").alias("max_loan"),
+        F.count(F.when(F.col("_d"), F.col("customer_id"))).cast("long").alias("customers_with_defaults"),
     )
 
 

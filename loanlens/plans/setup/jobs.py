@@ -228,13 +228,18 @@ def investigation_setup(spark: SparkSession, folder: str, schema: str = GEN_SCHE
 
 def gen_tutorial_book(spark: SparkSession, folder: str, n: int | None = None,
                       seed: int = synthetic.SEED, as_of: dt.date = synthetic.AS_OF) -> DataFrame:
-    """Generated tutorial loans over the folder's cities, as many as its tutorial loans.
+    """A generated tutorial book as one table: each loan with its borrower and the city and state they live in.
 
+    There are as many loans, and as many borrowers to draw from, as the folder
+    has tutorial loans; borrowers are spread evenly over the folder's cities.
     Nothing is written; :func:`tutorial_setup` writes the whole book.
     """
     n = n or read_table(spark, folder, "tutorial_loans").count()
-    _, book_loans = synthetic.tutorial_book(spark, n, read_table(spark, folder, "tutorial_cities"), seed, as_of)
-    return book_loans
+    cities = read_table(spark, folder, "tutorial_cities")
+    people, book_loans = synthetic.tutorial_book(spark, n, cities, seed, as_of)
+    places = cities.join(read_table(spark, folder, "tutorial_states"), "state_id").select("city_id", "city_name", "state_name")
+    borrowers = people.select("customer_id", "full_name", "employment_type", "income_bracket", "cibil_score", "city_id").join(places, "city_id")
+    return book_loans.join(borrowers, "customer_id").select(*book_loans.columns, *(c for c in borrowers.columns if c != "customer_id"))
 
 
 def tutorial_setup(spark: SparkSession, folder: str, schema: str = TUTORIAL_SCHEMA, n: int = 5000,

@@ -26,15 +26,19 @@ def days_to_default():
 
 
 def data_check(raw_loans: DataFrame) -> DataFrame:
-    """Loan count, first and last disbursement, calendar years, dated defaults."""
-    return raw_loans.agg(
-        F.count_distinct("loan_id").cast("long").alias("total_loans"),
-        F.min("disbursement_date").alias("earliest_disbursement"),
-        F.max("disbursement_date").alias("latest_disbursement"),
-        F.count_distinct(F.year("disbursement_date")).cast("long").alias("year_span"),
-        F.count_distinct(F.when(F.col("default_date").isNotNull(), F.col("loan_id")))
-        .cast("long")
-        .alias("loans_with_default_date"),
+    """Loan count, first and last disbursement, calendar years, dated defaults.
+
+    Copies are collapsed and loans reduced to years, so nothing is left to count as distinct.
+    """
+    years = raw_loans.select("loan_id", "disbursement_date", "default_date").distinct().groupBy(F.year("disbursement_date").alias("_y")).agg(
+        F.count("loan_id").alias("_n"), F.min("disbursement_date").alias("_first"), F.max("disbursement_date").alias("_last"), F.count("default_date").alias("_d")
+    )
+    return years.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_loans"),
+        F.min("_first").alias("earliest_disbursement"),
+        F.max("_last").alias("latest_disbursement"),
+        F.count("_y").cast("long").alias("year_span"),
+        F.coalesce(F.sum("_d"), F.lit(0)).cast("long").alias("loans_with_default_date"),
     )
 
 

@@ -281,26 +281,32 @@ def risk_dashboard_cube(
 ) -> DataFrame:
     """Loans, borrowers, value and default rate by month, region, institution type and income, with all subtotals.
 
-    A dimension summed over holds 'All'.  Loans are first summed per borrower
-    and combination, so the sixteen groupings repeat those rows, not the loans.
+    A dimension summed over holds 'All'.  A borrower has one region and one
+    bracket, so subtotals over these add up borrowers.  Only months and
+    institution types can count a borrower twice: their four groupings are made
+    per borrower, where one row stands for each, and no distinct count is left.
     """
     places = cities.select("city_id", "state_id").join(states.select("state_id", "region"), "state_id")
     people = customers.select("customer_id", "city_id", "income_bracket").join(places, "city_id")
     sold = loans.join(institutions.select("institution_id", "institution_type"), "institution_id")
     per = sold.groupBy("customer_id", month_key("disbursement_date").alias("cohort_month"), "institution_type").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(money("loan_amount")).alias("_v"), count_where(defaulted()).alias("_d")
-    )
-    cube = per.join(people, "customer_id").cube(*CUBE).agg(
-        F.sum("_n").alias("total_loans"),
-        F.count_distinct("customer_id").alias("total_borrowers"),
-        crores(F.sum("_v")).alias("total_value_cr"),
-        F.sum("_d").alias("defaulted_loans"),
-        *(F.grouping(c).alias(f"_all_{c}") for c in CUBE),
+        F.count(F.lit(1)).alias("total_loans"), F.sum(money("loan_amount")).alias("_v"), count_where(defaulted()).alias("defaulted_loans")
+    )
+    sums = [F.sum(c).alias(c) for c in ("total_loans", "_v", "defaulted_loans")]
+    own = _with_subtotals(per, "cohort_month", "institution_type").groupBy("customer_id", "cohort_month", "institution_type").agg(*sums)
+    cells = own.join(people, "customer_id").groupBy(*CUBE).agg(*sums, F.count(F.lit(1)).alias("total_borrowers"))
+    cube = _with_subtotals(cells, "region", "income_bracket").groupBy(*CUBE).agg(*sums, F.sum("total_borrowers").alias("total_borrowers"))
+    return cube.select(
+        *CUBE, "total_loans", "total_borrowers", crores("_v").alias("total_value_cr"), "defaulted_loans",
+        pct("defaulted_loans", "total_loans").alias("default_rate_pct"),
     )
-    names = [F.when(F.col(f"_all_{c}") == 1, "All").otherwise(F.col(c)).alias(c) for c in CUBE]
-    measures = ["total_loans", "total_borrowers", "total_value_cr", "defaulted_loans"]
-    # Without loans there is no grand total either.
-    return cube.where("total_loans > 0").select(*names, *measures, pct("defaulted_loans", "total_loans").alias("default_rate_pct"))
+
+
+def _with_subtotals(rows: DataFrame, a: str, b: str) -> DataFrame:
+    """Each row four times: as it is, and with 'All' in place of either or both of two columns."""
+    whole = F.lit("All")
+    kinds = [(F.col(a), F.col(b)), (F.col(a), whole), (whole, F.col(b)), (whole, whole)]
+    return rows.select(*(c for c in rows.columns if c not in (a, b)), F.inline(F.array(*(F.struct(x.alias(a), y.alias(b)) for x, y in kinds))))
 
 
 DRIVERS = ("city", "tier", "institution_type", "campaign", "weekday", "loan_purpose")
@@ -313,8 +319,8 @@ def default_rate_by_driver(
 
     Loans are first counted per (borrower, weekday, purpose, institution
     type), which bounds the rows any one borrower contributes to the join
-    with customers; the six drivers are then unpivoted and summed with
-    map-side partial aggregation.
+    with customers.  The joined rows are counted per combination of all six
+    drivers, and only those few combinations are repeated once for each driver.
     """
     types = institutions.select("institution_id", "institution_type")
     per = (
@@ -329,20 +335,13 @@ def default_rate_by_driver(
     )
     places = cities.select("city_id", "city_name", "tier_classification")
     joined = per.join(customers.select("customer_id", "city_id", "campaign_flag"), "customer_id").join(places, "city_id")
-    pairs = F.array(
-        *[
-            F.struct(F.lit(name).alias("driver"), value.cast("string").alias("driver_value"))
-            for name, value in [
-                ("city", F.col("city_name")),
-                ("tier", F.col("tier_classification")),
-                ("institution_type", F.col("institution_type")),
-                ("campaign", F.col("campaign_flag")),
-                ("weekday", F.col("weekday")),
-                ("loan_purpose", F.col("loan_purpose")),
-            ]
-        ]
-    )
-    long = joined.select(F.inline(pairs), "_n", "_d")
+    values = {
+        "city": "city_name", "tier": "tier_classification", "institution_type": "institution_type", "campaign": "campaign_flag",
+        "weekday": "weekday", "loan_purpose": "loan_purpose",
+    }
+    combined = joined.groupBy(*values.values()).agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d"))
+    pairs = F.array(*(F.struct(F.lit(d).alias("driver"), F.col(c).cast("string").alias("driver_value")) for d, c in values.items()))
+    long = combined.select(F.inline(pairs), "_n", "_d")
     g = long.groupBy("driver", "driver_value").agg(
         F.sum("_n").cast("long").alias("total_loans"), F.sum("_d").cast("long").alias("defaulted_loans")
     )
@@ -452,19 +451,19 @@ def institution_scorecard(loans: DataFrame, institutions: DataFrame) -> DataFram
 def repeat_borrower_defaults(loans: DataFrame) -> DataFrame:
     """Default rate of borrowers' first loans against their second and later loans.
 
-    A borrower's first loan is the earliest disbursement (ties by loan id),
-    found with a ``min_by`` aggregate: partial aggregation keeps a borrower
-    with a third of all loans from landing in one task, where a per-borrower
-    window would.  The first-loan ids are joined back on the unique loan id.
+    A borrower's first loan is the earliest disbursement (ties by loan id).  One
+    aggregate per borrower finds its status beside the borrower's totals, and
+    the repeat loans are what is left; partial aggregation keeps a borrower with
+    a third of all loans from landing in one task.
     """
-    firsts = loans.groupBy("customer_id").agg(
-        F.min_by("loan_id", F.struct("disbursement_date", "loan_id")).alias("loan_id")
-    ).select("loan_id", F.lit(True).alias("_first"))
-    marked = loans.select("loan_id", "loan_status").join(firsts, "loan_id", "left")
-    kind = F.when(F.col("_first"), F.lit("first loan")).otherwise(F.lit("repeat loan"))
+    first = F.min_by(defaulted(), F.struct("disbursement_date", "loan_id")).cast("long")
+    per = loans.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"), count_where(defaulted()).alias("_d"), first.alias("_f"))
+    whole = per.agg(F.count(F.lit(1)).alias("_b"), *(F.sum(c).alias(c) for c in ("_n", "_d", "_f")))
+    kinds = [("first loan", F.col("_b"), F.col("_f")), ("repeat loan", F.col("_n") - F.col("_b"), F.col("_d") - F.col("_f"))]
+    rows = F.array(*(F.struct(F.lit(k).alias("loan_sequence"), n.alias("loans"), d.alias("defaulted_loans")) for k, n, d in kinds))
     return (
-        marked.groupBy(kind.alias("loan_sequence"))
-        .agg(F.count(F.lit(1)).cast("long").alias("loans"), count_where(defaulted()).alias("defaulted_loans"))
+        whole.select(F.inline(rows))
+        .where("loans > 0")
         .withColumn("default_rate_pct", pct("defaulted_loans", "loans"))
         .orderBy("loan_sequence")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions import draws as D
@@ -75,39 +75,39 @@ def value_faults(institutions: DataFrame, customers: DataFrame, loans: DataFrame
     return inst2, cust2, loans2, changes
 
 
-def _swap_choice(loans: DataFrame, seed: int) -> DataFrame:
-    """The seeded choice of floor(n * 82 / 500000) loans outside the other faults.
+def _swap_choice(loans: DataFrame, seed: int) -> Column:
+    """Whether a loan is among the floor(n * 82 / 500000) chosen ones outside the other faults.
 
-    Loans are ordered by a hash of (loan_id, seed); the first m are taken.
-    To avoid sorting the whole book, only a hashed sample expected to hold
-    several times m loans is ranked; if it holds too few the sample grows.
+    Loans are ordered by a hash of (loan_id, seed) and the first m are taken.
+    The hash and id of the last one are found once and then compared with each
+    row.  To avoid sorting the whole book, only a hashed sample expected to
+    hold several times m loans is ranked; if it holds too few the sample grows.
     """
     ids = loans.select("loan_id").distinct()
     n = ids.count()
     m = n * SWAPS_PER_LOAN[0] // SWAPS_PER_LOAN[1]
-    others = ids.where(~F.col("loan_id").isin(*MATURITY_FAULT_LOANS, *FUTURE_FAULT_LOANS))
+    free = ~F.col("loan_id").isin(*MATURITY_FAULT_LOANS, *FUTURE_FAULT_LOANS)
     h = D.uniform("loan_id", seed, S_SWAP)
-    if m == 0:
-        return others.where(F.lit(False))
-    frac = min(1.0, (4 * m + 100) / n)
-    while True:
-        cand = others.where(h < frac).withColumn("_h", h)
-        ranked = global_rank(cand, [F.asc("_h"), F.asc("loan_id")], "_r").where(F.col("_r") <= m)
-        if frac >= 1.0 or ranked.count() == m:
-            return ranked.select("loan_id")
-        frac = min(1.0, frac * 4)
+    share = min(1.0, (4 * m + 100) / max(n, 1))
+    while m:
+        ranked = global_rank(ids.where(free & (h < share)).withColumn("_h", h), [F.asc("_h"), F.asc("loan_id")], "_r")
+        last = ranked.where(F.col("_r") <= m).agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("_h", "loan_id")).alias("last")).first()
+        if last["n"] == m or (share >= 1.0 and last["n"]):
+            cut, cut_id = last["last"]
+            return free & ((h < cut) | ((h == cut) & (F.col("loan_id") <= cut_id)))
+        if share >= 1.0:
+            break
+        share = min(1.0, share * 4)
+    return F.lit(False)
 
 
 def date_faults(loans: DataFrame, as_of: dt.date = AS_OF, seed: int = SEED):
     """Maturity before disbursement, future disbursement, swapped dates (in one step)."""
-    swapped = _swap_choice(loans, seed).withColumn("_swap", F.lit(True))
+    swap = _swap_choice(loans, seed)
     lid = F.col("loan_id")
     early = lid.isin(*MATURITY_FAULT_LOANS)
     future = lid.isin(*FUTURE_FAULT_LOANS)
-    swap = F.coalesce(F.col("_swap"), F.lit(False))
-    # The chosen ids are a small fraction of the book; the join is planned by size at run time.
-    marked = loans.join(swapped, "loan_id", "left")
-    faulted = marked.withColumns(
+    faulted = loans.withColumns(
         {
             "maturity_date": F.when(early, F.date_sub("disbursement_date", 30)).otherwise(F.col("maturity_date")),
             "disbursement_date": F.when(future, F.date_add(F.lit(as_of), 180))
@@ -124,7 +124,7 @@ def date_faults(loans: DataFrame, as_of: dt.date = AS_OF, seed: int = SEED):
         .select("loan_id", fault.alias("fault"), "disbursement_date", "application_date", "maturity_date")
         .distinct()
     )
-    return faulted.drop("_swap"), changes
+    return faulted, changes
 
 
 def null_faults(customers: DataFrame, cut: dt.date = NULL_CUT, share: float = NULL_SHARE, seed: int = SEED) -> DataFrame:

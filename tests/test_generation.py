@@ -151,6 +151,13 @@ def test_tutorial_setup_sizes_are_exact(spark):
     assert spark.table("customers").select("full_name").distinct().count() <= 100
 
 
+def _by_borrower(rows):
+    out = {}
+    for r in rows:
+        out.setdefault(r.customer_id, []).append(r)
+    return out
+
+
 def test_generated_tutorial_loans_follow_their_rules(spark):
     folder = sf_dir("sf0.01")
     want = read_table(spark, folder, "tutorial_loans").count()
@@ -158,6 +165,10 @@ def test_generated_tutorial_loans_follow_their_rules(spark):
     assert len(rows) == want
     assert len({r.loan_id for r in rows}) == want
     assert all(1 <= r.customer_id <= want for r in rows)
+    states = {r.state_id: r.state_name for r in read_table(spark, folder, "tutorial_states").collect()}
+    cities = {r.city_id: (r.city_name, states[r.state_id]) for r in read_table(spark, folder, "tutorial_cities").collect()}
+    assert {(r.city_id, (r.city_name, r.state_name)) for r in rows} == set(cities.items())
+    assert all(len({(r.city_id, r.full_name) for r in own}) == 1 for own in _by_borrower(rows).values())
     assert all(50_000 <= r.loan_amount <= 2_000_000 for r in rows)
     assert all(r.tenure_months in synthetic.TENURES for r in rows)
     # The instalment is the amount spread evenly over the tenure, to the paisa.

@@ -20,7 +20,7 @@ from loanlens.operators.ranking import (
     count_decreases,
     equal_count_bucket,
     global_rank,
-    running_count,
+    running_sums,
     tie_ranks,
     top_k,
     top_n_per_group,
@@ -52,9 +52,20 @@ def test_global_rank_numbers_every_row(spark, skewed):
     assert got == want
 
 
-def test_running_count_within_groups_and_weights(spark, skewed):
+def test_global_rank_within_groups(spark, skewed):
     rows, df = skewed
-    out = running_count(df, [F.asc("v"), F.asc("id")], ["grp"], {"n": F.lit(1), "w": "v"}).collect()
+    df = df.withColumn("grp", F.when(F.col("grp") != "hot", F.col("grp")))
+    got = {r.id: r.pos for r in global_rank(df, [F.asc("v"), F.asc("id")], "pos", ["grp"]).collect()}
+    want = {}
+    for g in {r[1] for r in rows}:
+        own = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
+        want |= {r[0]: i for i, r in enumerate(own, 1)}
+    assert got == want
+
+
+def test_running_sums_within_groups(spark, skewed):
+    rows, df = skewed
+    out = running_sums(df.withColumn("one", F.lit(1)), [F.asc("v"), F.asc("id")], ["grp"], {"n": "one", "w": "v"}).collect()
     got = {r.id: (r.n, r.w) for r in out}
     want = {}
     for g in {r[1] for r in rows}:

@@ -46,6 +46,13 @@ def test_plan_shape(spark, name, job):
     assert plan_problems(job(spark, sf_dir("sf0.01"))) == []
 
 
+@pytest.mark.parametrize("job", [
+    portfolio.portfolio_data_check, risk.risk_data_check, timeline.time_data_check, trends.risk_dashboard_cube_job,
+], ids=lambda job: job.__name__)
+def test_loans_are_not_repeated_for_distinct_counts(spark, job):
+    assert "Expand" not in job(spark, sf_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_checker_flags_a_window_over_a_scan(spark):
     loans = spark.read.parquet(sf_dir("sf0.01") + "/loans.parquet")
     bad = loans.withColumn("r", F.row_number().over(Window.orderBy("loan_id")))
