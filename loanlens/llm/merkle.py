@@ -110,7 +110,7 @@ class Tree:
 
 @dataclass
 class Manifest:
-    """``leaves`` (key, rank, nodes, name, and what the rows bring along), their trees, and the tree over the subroots."""
+    """``leaves`` (key, rank, nodes, name, and what the rows bring along), their trees, and the tree over the ``subroots`` (key, rank, group, name)."""
 
     leaves: DataFrame
     trees: Tree
@@ -122,7 +122,7 @@ class Manifest:
         """``leaves``, by default all, with ``subroot``, ``root`` and ``proof``: the names beside each path, from the leaf up."""
         none = F.array().cast(PATH).alias("path")
         start = self.top.roots.select("key", none)
-        subroots = self.top.descend(start, self.subroots.select(F.lit("").alias("key"), "rank", F.col("key").alias("group"), "name"))
+        subroots = self.top.descend(start, self.subroots)
         subroots = stored(subroots.select(F.col("group").alias("key"), "path", F.col("name").alias("subroot")))
         found = self.trees.descend(subroots.select("key", "path"), (self.leaves if leaves is None else leaves).drop("nodes"))
         found = found.join(subroots.select("key", "subroot"), "key")
@@ -145,7 +145,7 @@ def build(docs: DataFrame, columns: list[str], group: str = "lang", doc_id: str
     subroots = ranked(trees.roots.select(F.lit("").alias("key"), F.col("key").alias("group"), "name"), ["group"])
     top = Tree.over(subroots)
     root = top.roots.first()
-    return Manifest(leaves, trees, subroots.select(F.col("group").alias("key"), "rank", "name"), top, root and root["name"])
+    return Manifest(leaves, trees, subroots.drop("nodes"), top, root and root["name"])
 
 
 def fold(name: Column, proof: Column) -> Column:
