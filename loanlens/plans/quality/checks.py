@@ -260,6 +260,6 @@ def dq_first_period_null(spark: SparkSession, folder: str) -> DataFrame:
     return first_period_null(result, "disbursement_month", "prev_month_loans")
 
 
-def loan_book_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+def loan_book_audit_job(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     b = Book(spark, folder)
-    return loan_book_audit(b.raw("institutions"), b.raw("customers"), b.raw("loans"))
+    return loan_book_audit(b.raw("institutions"), b.raw("customers"), b.raw("loans"), as_of)

@@ -82,17 +82,18 @@ def gen_dimensions(spark: SparkSession, folder: str, schema: str = DIMENSION_SCH
     )
 
 
-def gen_customers(spark: SparkSession, folder: str, seed: int = synthetic.SEED, as_of: dt.date = synthetic.AS_OF) -> DataFrame:
-    """As many generated customers as the folder's book has, over its cities."""
+def gen_customers(spark: SparkSession, folder: str, n: int | None = None, seed: int = synthetic.SEED,
+                  as_of: dt.date = synthetic.AS_OF) -> DataFrame:
+    """``n`` generated customers, by default as many as the folder's book has, over its cities."""
     b = Book(spark, folder)
-    n = _distinct_count(b.raw("customers"), "customer_id")
+    n = n or _distinct_count(b.raw("customers"), "customer_id")
     return _typed(synthetic.customers(spark, n, b.raw("dim_city"), seed, as_of), CUSTOMER_COLUMNS)
 
 
-def gen_loans(spark: SparkSession, folder: str, seed: int = synthetic.SEED) -> DataFrame:
-    """As many generated loans as the folder's book has, for its existing customers."""
+def gen_loans(spark: SparkSession, folder: str, n: int | None = None, seed: int = synthetic.SEED) -> DataFrame:
+    """``n`` generated loans, by default as many as the folder's book has, for its existing customers."""
     b = Book(spark, folder)
-    n = _distinct_count(b.raw("loans"), "loan_id")
+    n = n or _distinct_count(b.raw("loans"), "loan_id")
     people = b.customers("income_bracket", "city_id", "campaign_flag")
     inst = b.raw("institutions")
     base = synthetic.loans(spark, n, people, inst, seed)

@@ -561,13 +561,13 @@ def top_decile_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
     return top_fraction_approx(Book(spark, folder).loans("customer_id", "loan_amount"))
 
 
-def segment_drilldown_job(spark: SparkSession, folder: str) -> DataFrame:
+def segment_drilldown_job(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     b = Book(spark, folder)
-    return segment_drilldown(b.loans("customer_id", "loan_status"), b.customers("income_bracket", "city_id"), b.raw("dim_city"))
+    return segment_drilldown(b.loans("customer_id", "loan_status"), b.customers("income_bracket", "city_id"), b.raw("dim_city"), k)
 
 
-def rolling_average_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling_average(Book(spark, folder).loans("disbursement_date"))
+def rolling_average_job(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    return rolling_average(Book(spark, folder).loans("disbursement_date"), n)
 
 
 def declining_months_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -586,8 +586,8 @@ def seasonal_index_job(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal_index(Book(spark, folder).loans("disbursement_date"))
 
 
-def trend_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
-    return trend_forecast(Book(spark, folder).loans("disbursement_date"))
+def trend_forecast_job(spark: SparkSession, folder: str, horizon: int = 6) -> DataFrame:
+    return trend_forecast(Book(spark, folder).loans("disbursement_date"), horizon)
 
 
 def segment_trend_forecast_job(spark: SparkSession, folder: str, by: str = "loan_purpose", horizon: int = 6) -> DataFrame:

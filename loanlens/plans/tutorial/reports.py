@@ -551,20 +551,20 @@ def loans_by_employment_job(spark, folder):
     return loans_by_employment(*_lc(spark, folder))
 
 
-def customers_above_average_job(spark, folder):
-    return customers_above_average(*_lc(spark, folder))
+def customers_above_average_job(spark, folder, n: int = 20):
+    return customers_above_average(*_lc(spark, folder), n)
 
 
-def defaulters_above_average_job(spark, folder):
-    return defaulters_above_average(*_lc(spark, folder))
+def defaulters_above_average_job(spark, folder, n: int = 10):
+    return defaulters_above_average(*_lc(spark, folder), n)
 
 
-def customer_ranking_job(spark, folder):
-    return customer_ranking(*_lc(spark, folder))
+def customer_ranking_job(spark, folder, n: int = 15):
+    return customer_ranking(*_lc(spark, folder), n)
 
 
-def top_customers_by_employment_job(spark, folder):
-    return top_customers_by_employment(*_lc(spark, folder))
+def top_customers_by_employment_job(spark, folder, n: int = 3):
+    return top_customers_by_employment(*_lc(spark, folder), n)
 
 
 def customer_amount_ranks_job(spark, folder):
@@ -575,8 +575,8 @@ def customer_amount_quartiles_job(spark, folder):
     return customer_amount_quartiles(*_lc(spark, folder))
 
 
-def customers_over_threshold_job(spark, folder):
-    return customers_over_threshold(TutorialBook(spark, folder).loans())
+def customers_over_threshold_job(spark, folder, threshold: int = 100_000):
+    return customers_over_threshold(TutorialBook(spark, folder).loans(), threshold)
 
 
 def first_last_loan_job(spark, folder):
@@ -593,13 +593,15 @@ def top_customers_by_state_job(spark, folder):
     return top_customers_by_state(b.loans(), b.customers(), b.cities(), b.states())
 
 
-def top_loans_by_segment_job(spark, folder):
-    return top_loans_by_segment(*_lc(spark, folder))
+def top_loans_by_segment_job(spark, folder, n: int = 3):
+    return top_loans_by_segment(*_lc(spark, folder), n)
 
 
 def _series(fn):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(TutorialBook(spark, folder).loans())
+    """A job over a folder's loans that takes the report's own parameters by name."""
+
+    def job(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+        return fn(TutorialBook(spark, folder).loans(), **parameters)
 
     job.__name__ = f"{fn.__name__}_job"
     job.__doc__ = fn.__doc__

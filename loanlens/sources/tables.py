@@ -61,6 +61,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("loan_purpose", _S),
         ("program_type", _S),
     ),
+    "loan_currencies": _schema(("loan_id", _L), ("currency", _S)),
+    "exchange_rates": _schema(("rate_date", _DT), ("rupees_per_dollar", _D)),
     # Tutorial book: retail loans, dates kept as ISO text.
     "tutorial_states": _schema(("state_id", _L), ("state_name", _S)),
     "tutorial_cities": _schema(("city_id", _L), ("city_name", _S), ("state_id", _L)),

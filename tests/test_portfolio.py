@@ -1,6 +1,7 @@
 import pytest
 
 from loanlens.plans import query_sql
+from loanlens.plans.portfolio import currency
 from loanlens.plans.portfolio import reports as p
 from tests.conftest import sf_dir
 from tests.oracle import compare
@@ -12,6 +13,7 @@ CASES = [
     ("portfolio_risk_concentration", p.portfolio_risk_concentration, True),
     ("portfolio_value_by_status", p.portfolio_value_by_status, True),
     ("portfolio_executive_dashboard", p.portfolio_executive_dashboard, False),
+    ("exchange_gain_loss", currency.exchange_gain_loss_job, True),
 ]
 
 

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from loanlens.plans import query_sql
+from loanlens.plans.repayments import ledger
 from loanlens.plans.repayments import reports as r
 from tests.conftest import sf_dir
 from tests.oracle import compare
@@ -12,6 +13,8 @@ CASES = [
     ("delinquency_roll_rates", r.delinquency_roll_rates_job, True),
     ("loss_given_default", r.loss_given_default_job, True),
     ("repayment_behaviour_trends", r.repayment_behaviour_trends_job, True),
+    ("instalment_ledger", ledger.instalment_ledger_job, False),
+    ("loan_loss_provision", ledger.loan_loss_provision_job, True),
 ]
 LOANS = "loan_id long, customer_id long, loan_type string, tenure_months long, monthly_emi double, disbursement_date string, loan_status string, default_date string"
 PAYMENTS = "payment_id long, loan_id long, payment_date date, amount_paid double"
@@ -61,6 +64,21 @@ def test_behaviour_by_hand(book):
     assert rows["2024-05"] == (1, 100.1, 130.0, 0, 0, 0.0)
 
 
+def test_a_returned_payment_unsettles_its_instalment(book):
+    def settled(as_of):
+        rows = ledger.instalment_ledger(*book, as_of).where("loan_id = 2").orderBy("instalment").collect()
+        return [(x.amount_settled, x.settled_date, x.days_late) for x in rows]
+
+    assert settled(dt.date(2024, 2, 11)) == [(50.0, dt.date(2024, 2, 10), 0), (0.0, None, None)]
+    assert settled(dt.date(2024, 5, 31)) == [(30.0, None, None), (0.0, None, None)]
+
+
+def test_overpayments_are_listed(book):
+    loans, payments = book
+    more = payments.withColumn("amount_paid", payments.amount_paid * 2)
+    assert [tuple(x) for x in ledger.overpayments(loans, more).collect()] == [(3, 30, 100.0)]
+
+
 def test_payments_of_unknown_loans_are_listed(book):
     assert [x.payment_id for x in r.unmatched_payments(*book).collect()] == [7]
 
