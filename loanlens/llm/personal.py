@@ -10,10 +10,12 @@ wherever they stand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.storage import stored
+from loanlens.llm.storage import stored, whole_row
 
 #: Kinds in the order in which spans with the same start are listed. The
 #: possessive quantifiers keep long runs of digits or labels from deep recursion.
@@ -27,25 +29,52 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 TERM = "term"
 KINDS = [*PATTERNS, TERM]
-MATCHES = "array<struct<start:bigint,stop:bigint,found:string>>"
+#: Places in code points, the text found, and the same places in bytes.
+MATCHES = "array<struct<start:bigint,stop:bigint,found:string,first:int,last:int>>"
 CONTEXT_WORDS = 5
 CONTEXT_CHARS = 100
 WORD = r"\p{L}{4,40}"
+#: Items that a fold takes at a time: what it has put out is copied at each step.
+BLOCK = 256
+
+
+def fold(items: Column, state: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """An array of ``kind`` from an array of ``items``, taken in order with a state handed on.
+
+    ``step`` gives, for the state and an item, the next state, whether the item
+    puts something out, and what.  Items are taken in blocks, so the time grows
+    hardly faster than their number.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def one(done: Column, item: Column) -> Column:
+        after, puts, value = step(done["state"], item)
+        return F.struct(after.alias("state"), F.when(puts, F.array_append(done["out"], value)).otherwise(done["out"]).alias("out"))
+
+    def block(done: Column, part: Column) -> Column:
+        inner = F.aggregate(part, F.struct(done["state"].alias("state"), none.alias("out")), one)
+        return F.transform(F.array(inner), lambda x: F.struct(x["state"].alias("state"), F.array_append(done["out"], x["out"]).alias("out")))[0]
+
+    # Bound by a lambda, so that the items are worked out once and not for each block.
+    blocks = F.transform(F.array(items), lambda own: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.ceil(F.size(own) / BLOCK).cast("int") - 1, F.lit(0))), lambda b: F.slice(own, b * BLOCK + 1, BLOCK)))[0]
+    begin = F.struct(state.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    return F.flatten(F.aggregate(blocks, begin, block, lambda done: done["out"]))
 
 
 def located(text: Column, pattern: Column) -> Column:
-    """Leftmost non-overlapping matches as (start, stop, found), in code points."""
+    """Leftmost non-overlapping matches as ``MATCHES``."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"))
-    empty = F.array().cast(MATCHES)
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("out"))
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        stop = start + F.coalesce(F.length(pair["found"]), F.lit(0))
-        hit = F.struct(start.alias("start"), stop.alias("stop"), pair["found"].alias("found"))
-        return F.struct(stop.alias("at"), F.when(pair["found"].isNull(), done["out"]).otherwise(F.array_append(done["out"], hit)).alias("out"))
+    def step(at: Column, pair: Column) -> tuple[Column, Column, Column]:
+        start, first = at["start"] + F.length(pair["gap"]), at["first"] + F.octet_length(pair["gap"])
+        stop, last = start + F.length(pair["found"]), first + F.octet_length(pair["found"])
+        hit = F.struct(start.alias("start"), stop.alias("stop"), pair["found"].alias("found"), first.alias("first"), last.alias("last"))
+        # The last gap has no match after it.
+        return F.struct(F.coalesce(stop, start).alias("start"), F.coalesce(last, first).alias("first")), pair["found"].isNotNull(), hit
 
-    return F.aggregate(pairs, begin, step, lambda done: done["out"])
+    begin = F.struct(F.lit(0).cast("bigint").alias("start"), F.lit(0).alias("first"))
+    return fold(pairs, begin, MATCHES[6:-1], step)
 
 
 def luhn(digits: Column) -> Column:
@@ -75,24 +104,32 @@ def base_matches(text: Column, kind: str) -> Column:
 
 def with_base_spans(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc_id, text, email, ip, card, phone): the matches of each kind."""
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
     return rows.select("doc_id", "text", *(base_matches(F.col("text"), k).alias(k) for k in PATTERNS))
 
 
 def contexts(found: DataFrame) -> DataFrame:
     """(entity, copy, term): the words up to five before and after each match, once for each different text."""
 
-    def entities(kind: str) -> Column:
-        name = F.lit(f"{kind}:")
-        return F.transform(kind, lambda h: F.struct(F.concat(name, F.lower(h["found"])).alias("entity"), h["start"].alias("start"), h["stop"].alias("stop")))
+    def side(raw: Column, begin: Column, stop: Column, last: bool) -> Column:
+        """Words of the 100 characters before or after; a character has four bytes at most."""
+        near = F.substring(raw, begin + 1, stop - begin).cast("string")
+        near = F.right(near, F.lit(CONTEXT_CHARS)) if last else F.left(near, F.lit(CONTEXT_CHARS))
+        return F.regexp_extract_all(F.lower(near), F.lit(WORD), F.lit(0))
+
+    def entities(raw: Column, kind: str) -> Column:
+        def entity(hit: Column) -> Column:
+            before = side(raw, F.greatest(hit["first"] - (4 * CONTEXT_CHARS + 4), F.lit(0)), hit["first"], True)
+            after = side(raw, hit["last"], hit["last"] + (4 * CONTEXT_CHARS + 4), False)
+            near = F.concat(F.slice(before, F.greatest(F.size(before) - (CONTEXT_WORDS - 1), F.lit(1)), CONTEXT_WORDS), F.slice(after, 1, CONTEXT_WORDS))
+            return F.struct(F.concat(F.lit(f"{kind}:"), F.lower(hit["found"])).alias("entity"), F.array_distinct(near).alias("terms"))
 
-    at = found.select("text", "copy", F.explode(F.concat(*map(entities, PATTERNS))).alias("e"))
-    start, stop = F.col("e.start").cast("int"), F.col("e.stop").cast("int")
-    begin = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-    before = F.regexp_extract_all(F.lower(F.substring(F.col("text"), begin + 1, start - begin)), F.lit(WORD), F.lit(0))
-    after = F.regexp_extract_all(F.lower(F.substring(F.col("text"), stop + 1, F.lit(CONTEXT_CHARS))), F.lit(WORD), F.lit(0))
-    near = F.concat(F.slice(before, F.greatest(F.size(before) - (CONTEXT_WORDS - 1), F.lit(1)), CONTEXT_WORDS), F.slice(after, 1, CONTEXT_WORDS))
-    return at.select("e.entity", "copy", F.explode(F.array_distinct(near)).alias("term")).distinct()
+        return F.transform(kind, entity)
+
+    # The words are taken before matches become rows, so no text is copied for each of its matches.
+    every = F.transform(F.array(F.col("text").cast("binary")), lambda raw: F.concat(*(entities(raw, k) for k in PATTERNS)))[0]
+    met = found.where(F.greatest(*(F.size(k) for k in PATTERNS)) > 0).select("copy", F.explode(every).alias("e"))
+    return met.select("e.entity", "copy", F.explode("e.terms").alias("term")).distinct()
 
 
 def few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
@@ -135,13 +172,13 @@ def disclosing_terms(found: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def all_spans(text: Column, matches: dict[str, Column], terms: Column) -> Column:
-    """Sorted (start, rank, stop) of the base matches and of every place of ``terms``."""
+    """Sorted (start, rank, stop, first, last) of the base matches and of every place of ``terms``."""
     any_term = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
     places = F.when(terms.isNotNull(), located(text, any_term)).otherwise(F.array().cast(MATCHES))
 
     def spans(hits: Column, kind: str) -> Column:
         rank = F.lit(KINDS.index(kind))
-        return F.transform(hits, lambda h: F.struct(h["start"].alias("start"), rank.alias("rank"), h["stop"].alias("stop")))
+        return F.transform(hits, lambda h: F.struct(h["start"], rank.alias("rank"), h["stop"], h["first"], h["last"]))
 
     return F.sort_array(F.concat(*(spans(hits, kind) for kind, hits in (matches | {TERM: places}).items())))
 
@@ -158,6 +195,7 @@ def find_personal_data(
     terms = disclosing_terms(found, threshold).select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "terms")
     joined = found.join(terms, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_copy")), "left")
     spans = all_spans(F.col("text"), {k: F.col(k) for k in PATTERNS}, F.col("terms"))
+    spans = F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["stop"]))
     return joined.select("doc_id", "text", spans.alias("spans"))
 
 
@@ -171,15 +209,15 @@ def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in capitals; overlapping ones by the first's."""
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        new = F.struct(span["stop"].alias("at"), F.concat(done["out"], gap, names[span["rank"]]).alias("out"))
-        longer = F.struct(F.greatest(done["at"], span["stop"]).alias("at"), done["out"].alias("out"))
-        return F.when(span["start"] >= done["at"], new).otherwise(longer)
+    def clean(raw: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column, Column]:
+            gap = F.substring(raw, at + 1, span["first"] - at).cast("string")
+            return F.greatest(at, span["last"]), span["first"] >= at, F.concat(gap, names[span["rank"]])
+
+        end = F.array_max(F.transform(spans, lambda s: s["last"]))
+        return F.concat(F.array_join(fold(spans, F.lit(0), "string", step), ""), F.substring(raw, end + 1, F.octet_length(raw)).cast("string"))
 
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(spans, begin, step, lambda d: F.concat(d["out"], F.substring(text, (d["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    return F.when(F.size(spans) > 0, F.transform(F.array(text.cast("binary")), clean)[0]).otherwise(text)
 
 
 def redact(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,14 +225,15 @@ def redact(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id", text
 
     A column ``n_chars`` is brought up to date if there is one.
     """
-    raw = docs.withColumn("_text", F.coalesce(F.col(text).cast("string"), F.lit("")))
-    found = raw.select("*", *(base_matches(F.col("_text"), k).alias(f"_{k}") for k in PATTERNS))
-    matches = found.select(F.col(doc_id).cast("long").alias("doc_id"), F.col("_text").alias("text"), *(F.col(f"_{k}").alias(k) for k in PATTERNS))
-    terms = disclosing_terms(matches, threshold).select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), F.col("terms").alias("_terms"))
-    same = found[doc_id].cast("long").eqNullSafe(terms["_id"]) & (F.xxhash64("_text") == terms["_copy"])
+    rows = docs.select(whole_row(docs).alias("row"), F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
+    found = rows.select("*", *(base_matches(F.col("text"), k).alias(k) for k in PATTERNS))
+    terms = disclosing_terms(found.drop("row"), threshold).select(F.col("doc_id").alias("own_id"), F.col("copy").alias("own_copy"), "terms")
+    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.xxhash64("text") == F.col("own_copy"))
     joined = found.join(terms, same, "left")
-    spans = all_spans(F.col("_text"), {k: F.col(f"_{k}") for k in PATTERNS}, F.col("_terms"))
-    clean = joined.withColumn("_spans", spans).withColumn(text, F.when(F.col(text).isNotNull(), redacted(F.col("_text"), F.col("_spans"))))
+    # Stored as a column first: the text is built from it in several places.
+    spans = joined.select("row", "text", all_spans(F.col("text"), {k: F.col(k) for k in PATTERNS}, F.col("terms")).alias("spans"))
+    clean = spans.select("row", redacted(F.col("text"), F.col("spans")).alias("clean"))
+    new = {text: F.when(F.col("row").getField(text).isNotNull(), F.col("clean")).cast(docs.schema[text].dataType)}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        new["n_chars"] = F.when(F.col("row").getField(text).isNotNull(), F.length("clean")).cast(docs.schema["n_chars"].dataType)
+    return clean.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

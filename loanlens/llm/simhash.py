@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.graph import connected_components
-from loanlens.llm.storage import stored
+from loanlens.llm.storage import stored, whole_row
 
 SEED = 42
 BUCKET_LIMIT = 20_000
@@ -224,14 +224,14 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2, doc_id:
     nothing resembles it, and of rows that repeat an id only one stays.
     Within a group a row with an id goes before one without.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(F.col(doc_id).cast("long"), F.col(text).cast("string")))
-    groups = near_duplicates(keyed, shingle, radius, "_row", text).groupBy("doc_id", "component_id").agg(F.count("*").alias("copies"))
-    ids = keyed.select("_row", F.col(doc_id).cast("long").alias("_id")).distinct()
-    order = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_row", "copies")
-    chosen = groups.join(ids, groups.doc_id == ids["_row"]).groupBy("component_id").agg(F.min(order).alias("first"))
-    chosen = stored(chosen.select("first._row", "first.copies"))
-    single = keyed.join(chosen.where("copies = 1"), "_row", "left_semi").select(*docs.columns)
+    named, said = F.col(f"`{doc_id}`").cast("long"), F.col(f"`{text}`").cast("string")
+    keyed = docs.select(whole_row(docs).alias("row"), F.xxhash64(named, said).alias("key"), named.alias("id"), said.alias("text"))
+    groups = near_duplicates(keyed, shingle, radius, "key", "text").groupBy("doc_id", "component_id").agg(F.count("*").alias("copies"))
+    ids = keyed.select("key", "id").distinct()
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key", "copies")
+    chosen = groups.join(ids, groups.doc_id == ids["key"]).groupBy("component_id").agg(F.min(order).alias("first"))
+    chosen = stored(chosen.select("first.key", "first.copies"))
+    single = keyed.join(chosen.where("copies = 1"), "key", "left_semi").select("row.*")
     # Rows equal in id and text may differ elsewhere: the choice among them must not depend on their order.
-    whole = F.struct(*docs.columns)
-    repeated = keyed.join(chosen.where("copies > 1"), "_row", "left_semi").groupBy("_row").agg(F.min_by(whole, F.xxhash64(F.to_json(whole))).alias("row"))
+    repeated = keyed.join(chosen.where("copies > 1"), "key", "left_semi").groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return single.unionAll(repeated.select("row.*"))

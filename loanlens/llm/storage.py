@@ -1,14 +1,20 @@
-"""Intermediate tables in the folder that driver and executors share."""
+"""Rows carried whole, and intermediate tables in the folder that driver and executors share."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanlens.session import checkpoint_dir
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one struct, so that columns added beside it clash with none of them."""
+    return F.struct(*(F.col(f"`{c}`") for c in df.columns))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet beside the checkpoints and read back.
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -66,6 +67,50 @@ def test_short_items_with_evenly_spread_edits_are_found(spark, documents, prose,
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
 
 
+def test_recall_of_edited_items(prose):
+    """At least 99 of 100 items with a fifth of their words replaced, dropped or added are candidates."""
+    draw = random.Random(1)
+    for size in (8, 10, 12, 15, 20, 30, 50):
+        items = [(i, prose(1000 * size + i, size)) for i in range(100)]
+        index, met = decontaminate.Index.of(items, 0.8), 0
+        for i, text in items:
+            words = text.split()
+            for k in range(size // 5):
+                at = draw.randrange(len(words))
+                words[at : at + draw.choice([0, 1, 1])] = draw.choice([[], ["changed"], ["changed"]])
+            hashes = decontaminate.word_hashes(decontaminate.words_of(f"{prose(i, 30)} {' '.join(words)} {prose(i + 50, 20)}"))
+            met += i in index.candidates(hashes, np.array([len(hashes)]))[:, 1]
+        assert met >= 99, size
+
+
+def test_common_words_are_no_leak(spark, documents, prose):
+    items = spark.createDataFrame([(1, "Yes"), (2, "The answer"), (3, prose(7, 12))], "item_id long, text string")
+    docs = documents((1, f"Yes. {prose(1)}"), (2, f"{prose(2)} the answer {prose(3)}"), (3, f"{prose(4)} {prose(7, 12)}"), (4, None))
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [1, 2, 4]
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_stages_keep_any_column(spark, prose):
+    names = ["doc_id", "text", "_id", "_text", "_terms", "row", "key", "meta.url", "n_chars"]
+    # A made-up address for the test.
+    rows = [(i, f"{prose(i)} zed@host.example.org", "a", "b", "c", "d", "e", "f", 1) for i in range(3)]
+    docs = spark.createDataFrame(rows, ", ".join(f"`{c}` {'long' if c in ('doc_id', 'n_chars') else 'string'}" for c in names))
+    items = spark.createDataFrame([(1, prose(2))], "item_id long, text string")
+    for kept, count in ((personal.redact(docs), 3), (simhash.keep_one_of_each(docs), 3), (decontaminate.drop_contaminated(docs, items), 2)):
+        assert kept.columns == names
+        assert [tuple(r)[2:8] for r in kept.collect()] == [tuple("abcdef")] * count
+
+
+def test_many_matches_in_one_text(documents):
+    """Made-up addresses; the time grows with their number, not with its square."""
+    text = "é " + " ".join(f"u{i}@host.example.org, 10.0.0.1" for i in range(20_000))
+    rows = documents((1, text))
+    found = personal.find_personal_data(rows).select("text", "spans").first()
+    assert len(found.spans) == 40_000
+    assert [found.text[s.start : s.stop] for s in found.spans[-2:]] == ["u19999@host.example.org", "10.0.0.1"]
+    assert personal.redact(rows).first().text == "é " + " ".join(["[EMAIL], [IP]"] * 20_000)
+
+
 def test_short_and_unspaced_items_are_found(spark, documents, prose):
     items = [(1, "Who wrote the stone bridge?"), (2, "日本で一番高い山は何ですか。"), (3, "ประเทศไทยมีกี่จังหวัด")]
     docs = [
