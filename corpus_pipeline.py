@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import decontaminate, language, packing, personal, simhash
-from loanlens.llm.storage import stored
+from loanlens.llm.storage import stored, whole_row
 
 #: A text is kept unless the model finds its language less likely than this.
 LEAST_CERTAIN = 0.3
@@ -21,9 +21,9 @@ LEAST_CERTAIN = 0.3
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letter or in no known language; the others keep their columns."""
-    found = language.identify(docs, language.train(docs))
+    found = language.identify(docs.select(whole_row(docs).alias("row"), "text"), language.train(docs))
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_CERTAIN)
-    return found.where(known).select(*docs.columns)
+    return found.where(known).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
