@@ -30,7 +30,7 @@ ITEMS_AT_ONCE = 5_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Walks, the steps of each, how many of them make its key, and the different words that a key must hold. Together they
 #: find over 99 % of the items of 8 words or more with a fifth of their words edited.
-WALKS, STEPS, SAMPLED, LEAST_WORDS = 24, 8, 6, 4
+WALKS, STEPS, SAMPLED, LEAST_WORDS = 20, 8, 6, 4
 #: White space in place of every ASCII character but letters and digits.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 #: Latin-1 signs and the general punctuation block, in UTF-8.
@@ -71,7 +71,9 @@ def edits_allowed(words: int, similarity: float) -> int:
 
 def walk_keys(hashes: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the walk from each word on: its key, the last word it reads, and how many different places the key holds."""
-    sampled = {0, *np.random.default_rng(walk).choice(np.arange(1, STEPS), SAMPLED - 1, replace=False).tolist()}
+    draw = np.random.default_rng(walk)
+    sampled = {0, *draw.choice(np.arange(1, STEPS), SAMPLED - 1, replace=False).tolist()}
+    coins = draw.integers(0, 1 << 63, STEPS, np.uint64) * np.uint64(2) + np.uint64(1)
     read = np.append(hashes, np.zeros(STEPS, np.uint64))
     at = np.arange(len(hashes))
     key = np.full(len(hashes), walk + 1, np.uint64)
@@ -84,8 +86,8 @@ def walk_keys(hashes: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray, np
             places += moved
             moved[:] = False
         last = at
-        # Each step of each walk looks at a bit of its own.
-        on = word >> np.uint64((walk * STEPS + step) % 61 + 1) & np.uint64(1)
+        # Each step of each walk has a coin of its own for every word.
+        on = word * coins[step] >> np.uint64(63)
         at = at + on.view(np.int64)
         moved |= on.view(np.int64) > 0
     return key, last, places
