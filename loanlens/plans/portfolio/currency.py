@@ -16,8 +16,8 @@ AS_OF = dt.date(2024, 7, 15)
 
 def daily_rates(rates: DataFrame, last: dt.date) -> DataFrame:
     """(day, rate) for each day from the first quoted one to ``last``; a day without a quote keeps the one before."""
-    quotes = rates.where(F.col("rate_date") <= F.lit(last))
-    # One row per quoted day.
+    # One row per quoted day is left, also where a day was delivered twice.
+    quotes = rates.where(F.col("rate_date") <= F.lit(last)).groupBy("rate_date").agg(F.max("rupees_per_dollar").alias("rupees_per_dollar"))
     following = F.coalesce(F.date_sub(F.lead("rate_date").over(Window.orderBy("rate_date")), 1), F.lit(last))
     quotes = quotes.select("rate_date", following.alias("until"), F.col("rupees_per_dollar").cast("decimal(12,4)").alias("rate"))
     return quotes.select(F.explode(F.sequence("rate_date", "until")).alias("day"), "rate")
