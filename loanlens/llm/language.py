@@ -5,6 +5,10 @@ fixed number of buckets and weighted by TF-IDF.  Follow-the-regularised-leader
 with elastic-net penalties trains the weights and keeps most of them at zero;
 a temperature fitted on examples held back from training turns the scores into
 calibrated probabilities.
+
+Probabilities only compare the trained languages with each other.  Whether a
+text is in any of them shows in its fit: how likely its n-grams are in the
+language found, against texts known to be in that language.
 """
 
 from __future__ import annotations
@@ -24,6 +28,12 @@ GRAMS = (1, 2, 3)
 #: Relative frequencies of n-grams are tiny; the factor brings a text's vector near unit length.
 SCALE = 32.0
 SLICE = 1 << 18
+#: Share of an n-gram's likelihood that is the same for all n-grams, so that an unseen one is unlikely, not impossible.
+UNSEEN = 0.01
+#: Standard deviations by which the n-grams of a short text may be less usual by chance.
+DEVIATIONS = 3.0
+#: Buckets, their values, and the number of the language.
+Example = tuple[np.ndarray, np.ndarray, int]
 _MIX = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35))
 
 
@@ -105,6 +115,24 @@ def count_grams(texts: list[str]) -> Iterator[np.ndarray]:
         yield counts
 
 
+@dataclass
+class Usage:
+    """What n-grams are usual in each language.
+
+    ``logs`` holds a row of log-likelihoods per language; ``usual`` is their mean
+    over a typical text of the language, ``spread`` their deviation from it.
+    """
+
+    logs: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
+
+    def fit(self, language: np.ndarray, mean: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """How far each text's mean log-likelihood lies above what is usual, chance allowed for."""
+        chance = DEVIATIONS * self.spread[language] / np.sqrt(np.maximum(grams / len(GRAMS), 1))
+        return mean - self.usual[language] + chance
+
+
 @dataclass
 class LanguageModel:
     """Trained weights: one row of ``weights`` per language, IDF and scale included."""
@@ -112,23 +140,29 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     temperature: float
+    usage: Usage | None = None
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and probability of each text; ``und`` and 0 without any letter."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, probability and fit of each text; ``und``, 0 and 0 without any letter."""
         known = [t if t and any(map(str.isalpha, t)) else "" for t in texts]
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        scores, total = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
+        rows = self.weights if self.usage is None else np.vstack([self.weights, self.usage.logs])
+        sums, total = np.zeros((len(rows), len(texts))), np.zeros(len(texts))
         for numbers, starts, points in _slices(known):
             for bucket in _buckets(points):
-                for c, weights in enumerate(self.weights):
-                    np.add.at(scores[c], numbers, np.add.reduceat(weights[bucket], starts))
+                for c, weights in enumerate(rows):
+                    np.add.at(sums[c], numbers, np.add.reduceat(weights[bucket], starts))
                 np.add.at(total, numbers, np.add.reduceat((bucket < BUCKETS).astype(np.float64), starts))
-        chance = softmax((scores / np.maximum(total, 1)).T / self.temperature)
+        means, each = sums / np.maximum(total, 1), np.arange(len(texts))
+        chance = softmax(means[: len(self.languages)].T / self.temperature)
         best = chance.argmax(axis=1)
         found = np.array([bool(t) for t in known], bool)
         names = [self.languages[b] if f else UNDETERMINED for b, f in zip(best, found, strict=True)]
-        return names, np.where(found, chance[np.arange(len(texts)), best], 0.0)
+        fit = np.zeros(len(texts))
+        if self.usage is not None:
+            fit = np.where(found, self.usage.fit(best, means[len(self.languages) + best, each], total), 0.0)
+        return names, np.where(found, chance[each, best], 0.0), fit
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -137,7 +171,7 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train_weights(
-    rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int, alpha: float = 0.5, beta: float = 1.0,
+    rows: list[Example], classes: int, alpha: float = 0.5, beta: float = 1.0,
     l1: float = 0.02, l2: float = 0.02, epochs: int = 4,
 ) -> np.ndarray:
     """FTRL-proximal over sparse (buckets, values, class) rows."""
@@ -170,6 +204,22 @@ def fit_temperature(scores: np.ndarray, truth: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
+def learn_usage(examples: list[Example], held: list[Example], classes: int) -> Usage:
+    """Likelihoods from the relative n-gram frequencies of ``examples``; what is usual from texts held back."""
+    share = np.zeros((classes, BUCKETS))
+    for at, frequency, y in examples:
+        share[y, at] += frequency
+    share /= np.maximum(share.sum(axis=1, keepdims=True), 1e-12)
+    likely = (1 - UNSEEN) * share + UNSEEN / BUCKETS
+    logs = np.log(likely)
+    centre = (likely * logs).sum(axis=1)
+    spread = np.sqrt((likely * (logs - centre[:, None]) ** 2).sum(axis=1))
+    for c in range(classes):
+        means = [frequency @ logs[c, at] for at, frequency, y in held if y == c]
+        centre[c] = np.median(means) if means else centre[c]
+    return Usage(np.hstack([logs, np.zeros((classes, 1))]), centre, spread)
+
+
 def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     """Texts with each bucket, and texts, over the whole of column ``text``."""
 
@@ -230,29 +280,34 @@ def train(docs: DataFrame, per_language: int = 400, text: str = "text", lang: st
     for r in sorted(sample, key=lambda r: (r["lang"], bytes(r["at"]), bytes(r["n"]))):
         at, n = np.frombuffer(r["at"], "<i4"), np.frombuffer(r["n"], "<i4")
         if len(at):
-            examples.append((at, n / n.sum() * idf[at] * SCALE, languages.index(r["lang"])))
+            examples.append((at, n / n.sum(), languages.index(r["lang"])))
     held, used = examples[::5], [e for i, e in enumerate(examples) if i % 5]
+    usage = learn_usage(used or held, held, len(languages))
+    held, used = ([(at, f * idf[at] * SCALE, y) for at, f, y in part] for part in (held, used))
     weights = train_weights(used or held, len(languages))
     scores = np.array([x @ weights[at] for at, x, _ in held]).reshape(len(held), len(languages))
     temperature = fit_temperature(scores, np.array([y for _, _, y in held], int))
     folded = np.vstack([weights * idf[:, None] * SCALE, np.zeros((1, len(languages)))])
-    return LanguageModel(languages, np.ascontiguousarray(folded.T), temperature)
+    return LanguageModel(languages, np.ascontiguousarray(folded.T), temperature, usage)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1) for each whole text.
+    """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_fit`` for each whole text.
 
-    A text that is NULL or has no letter gets ``und`` and 0.
+    ``lang_fit`` is about 0 or more for texts in the language found, and the
+    further below 0 the less the text looks like that language (natural
+    logarithms per n-gram).  A text that is NULL or has no letter gets ``und``,
+    0 and 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS weights per language
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # two numbers per language and bucket
 
-    @F.pandas_udf("lang_pred string, lang_score double")
+    @F.pandas_udf("lang_pred string, lang_score double, lang_fit double")
     def predict(texts):
         import pandas as pd
 
-        names, scores = shared.value.predict([None if t is None else t for t in texts])
-        return pd.DataFrame({"lang_pred": names, "lang_score": scores})
+        names, scores, fit = shared.value.predict([None if t is None else t for t in texts])
+        return pd.DataFrame({"lang_pred": names, "lang_score": scores, "lang_fit": fit})
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score", "lang_fit")]
     found = docs.select(*kept, predict(F.col(text).cast("string")).alias("_found"))
-    return found.select(*kept, "_found.lang_pred", "_found.lang_score")
+    return found.select(*kept, "_found.lang_pred", "_found.lang_score", "_found.lang_fit")
