@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from loanlens.llm import decontaminate, language, packing, personal, simhash
 from loanlens.llm.storage import stored, whole_row
 
-#: A text is kept unless the model finds its language less likely than this.
-LEAST_CERTAIN = 0.3
+#: A text is kept unless its n-grams are less usual than this in the language found (natural logarithms per n-gram).
+LEAST_FIT = -1.0
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letter or in no known language; the others keep their columns."""
     found = language.identify(docs.select(whole_row(docs).alias("row"), "text"), language.train(docs))
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_CERTAIN)
+    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_fit") >= LEAST_FIT)
     return found.where(known).select("row.*")
 
 
