@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from loanlens.llm import language
 
 SOUNDS = {"one": ["ka", "to", "mi", "ru"], "two": ["sch", "ein", "ber", "ung"], "three": ["eau", "ou", "tre", "elle"]}
@@ -34,3 +35,14 @@ def test_neighbours_do_not_change_a_score():
     model.weights[:, -1] = 0
     texts = ["first words", "", "second", "third words here"]
     assert [round(model.predict([t])[1][0], 9) for t in texts] == [round(x, 9) for x in model.predict(texts)[1]]
+
+
+def test_the_language_stage_drops_languages_it_was_not_taught(spark):
+    known = [(i, sentence(lang, i), lang) for lang in ("one", "two") for i in range(60)]
+    short = [(100 + i, " ".join(sentence(lang, 100 + i).split()[:6]), None) for lang in ("one", "two") for i in range(9)]
+    unknown = [(200 + i, sentence("three", i), None) for i in range(40)]
+    docs = spark.createDataFrame([*known, *short, *unknown, (300, "12 + 3", None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert {r[0] for r in known + short} <= kept
+    assert len(kept & {r[0] for r in unknown}) <= 4
+    assert 300 not in kept
