@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.bands import CREDIT_SCORE, HEALTH, band, band_order
 from loanlens.functions.columns import count_where, crores, money, month_key, pct, pct_change, round_ratio
+from loanlens.operators.layout import dealt_by
 from loanlens.operators.periods import month_index, month_of_index, month_spine, previous, running_sum, total
 from loanlens.operators.ranking import global_rank
 from loanlens.operators.statistics import fetch_one
@@ -283,8 +284,10 @@ def risk_dashboard_cube(
 
     A dimension summed over holds 'All'.  A borrower has one region and one
     bracket, so subtotals over these add up borrowers.  Only months and
-    institution types can count a borrower twice: their four groupings are made
-    per borrower, where one row stands for each, and no distinct count is left.
+    institution types can count a borrower twice: each borrower's rows are
+    marked where a month, a type, or the borrower comes first, and the marks
+    add up to distinct borrowers.  So subtotals are made from the few cells
+    alone, never per borrower.
     """
     places = cities.select("city_id", "state_id").join(states.select("state_id", "region"), "state_id")
     people = customers.select("customer_id", "city_id", "income_bracket").join(places, "city_id")
@@ -292,21 +295,34 @@ def risk_dashboard_cube(
     per = sold.groupBy("customer_id", month_key("disbursement_date").alias("cohort_month"), "institution_type").agg(
         F.count(F.lit(1)).alias("total_loans"), F.sum(money("loan_amount")).alias("_v"), count_where(defaulted()).alias("defaulted_loans")
     )
+
+    def first(within: list[str], order: list[str]) -> Column:
+        return (F.row_number().over(Window.partitionBy("customer_id", *within).orderBy(*order)) == 1).cast("long")
+
+    month, kind = ["cohort_month"], ["institution_type"]
+    marked = per.withColumn("_in_month", first(month, kind)).withColumn("_in_all", first([], month + kind)).withColumn("_in_type", first(kind, month))
     sums = [F.sum(c).alias(c) for c in ("total_loans", "_v", "defaulted_loans")]
-    own = _with_subtotals(per, "cohort_month", "institution_type").groupBy("customer_id", "cohort_month", "institution_type").agg(*sums)
-    cells = own.join(people, "customer_id").groupBy(*CUBE).agg(*sums, F.count(F.lit(1)).alias("total_borrowers"))
-    cube = _with_subtotals(cells, "region", "income_bracket").groupBy(*CUBE).agg(*sums, F.sum("total_borrowers").alias("total_borrowers"))
+    marks = [F.sum(c).alias(c) for c in ("_in_month", "_in_type", "_in_all")]
+    cells = marked.join(people, "customer_id").groupBy(*CUBE).agg(*sums, F.count(F.lit(1)).alias("total_borrowers"), *marks)
+    cells = _with_subtotals(cells, "cohort_month", "institution_type", ("total_borrowers", "_in_month", "_in_type", "_in_all"))
+    cube = _with_subtotals(cells, "region", "income_bracket", ("total_borrowers",) * 4).groupBy(*CUBE).agg(
+        *sums, F.sum("total_borrowers").alias("total_borrowers")
+    )
     return cube.select(
         *CUBE, "total_loans", "total_borrowers", crores("_v").alias("total_value_cr"), "defaulted_loans",
         pct("defaulted_loans", "total_loans").alias("default_rate_pct"),
     )
 
 
-def _with_subtotals(rows: DataFrame, a: str, b: str) -> DataFrame:
-    """Each row four times: as it is, and with 'All' in place of either or both of two columns."""
+def _with_subtotals(cells: DataFrame, a: str, b: str, borrowers: tuple[str, ...]) -> DataFrame:
+    """Each row four times: as it is, and with 'All' in place of ``b``, of ``a``, and of both.
+
+    ``borrowers`` names the column that counts borrowers in each of the four.
+    """
     whole = F.lit("All")
-    kinds = [(F.col(a), F.col(b)), (F.col(a), whole), (whole, F.col(b)), (whole, whole)]
-    return rows.select(*(c for c in rows.columns if c not in (a, b)), F.inline(F.array(*(F.struct(x.alias(a), y.alias(b)) for x, y in kinds))))
+    kinds = zip([(F.col(a), F.col(b)), (F.col(a), whole), (whole, F.col(b)), (whole, whole)], borrowers, strict=True)
+    rows = F.array(*(F.struct(x.alias(a), y.alias(b), F.col(n).alias("total_borrowers")) for (x, y), n in kinds))
+    return cells.select(*(c for c in cells.columns if c not in (a, b, *borrowers)), F.inline(rows))
 
 
 DRIVERS = ("city", "tier", "institution_type", "campaign", "weekday", "loan_purpose")
@@ -597,7 +613,9 @@ def segment_trend_forecast_job(spark: SparkSession, folder: str, by: str = "loan
 def risk_dashboard_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's rows, kept as the table ``risk_dashboard.cube``."""
     b = Book(spark, folder)
-    loans = b.loans("customer_id", "institution_id", "disbursement_date", "loan_amount", "loan_status")
+    columns = ("loan_id", "customer_id", "institution_id", "disbursement_date", "loan_amount", "loan_status")
+    # Copies of a loan have the same borrower, so they meet where the borrower's loans do.
+    loans = dealt_by(b.raw("loans").select(*columns), "customer_id").distinct()
     rows = risk_dashboard_cube(loans, b.customers("city_id", "income_bracket"), b.raw("dim_city"), b.raw("dim_state"), b.raw("institutions"))
     catalog.ensure_schema(spark, DASHBOARD_SCHEMA)
     return catalog.save(rows, DASHBOARD_SCHEMA, "cube")

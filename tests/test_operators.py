@@ -7,6 +7,7 @@ per-partition offsets) are really taken.
 """
 
 import random
+from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.bands import CREDIT_SCORE, band, band_order
 from loanlens.functions.columns import pct, pct_change, round_ratio
+from loanlens.operators import layout
 from loanlens.operators.periods import month_spine
 from loanlens.operators.ranking import (
     count_decreases,
@@ -226,3 +228,10 @@ def test_repeat_borrower_split_with_a_hot_borrower(spark):
         w[0] += 1
         w[1] += status == "Defaulted"
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_larger_tables_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_A_TASK", 100)
+    rows = layout.dealt_by(spark.range(5000).selectExpr("id % 1000 as k"), "k").withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(r.task for r in rows).values()) < 300
+    assert len({(r.k, r.task) for r in rows}) == 1000

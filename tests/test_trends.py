@@ -1,6 +1,10 @@
+import datetime as dt
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.operators.layout import dealt_by
 from loanlens.plans import query_sql
 from loanlens.plans.trends import reports as t
 from tests.conftest import sf_dir
@@ -69,3 +73,28 @@ def test_segment_forecast_needs_two_months(spark):
     rows = t.segment_trend_forecast(loans, horizon=1).collect()
     assert {tuple(r) for r in rows} == {(s, "2024-02", 1, None, None, None) for s in ("A", None)}
     assert t.segment_trend_forecast(loans.limit(0)).collect() == []
+
+
+def test_dashboard_moves_loans_once(spark):
+    b = t.Book(spark, sf_dir("sf0.01"))
+    loans = dealt_by(b.raw("loans"), "customer_id").distinct()
+    cube = t.risk_dashboard_cube(loans, b.customers("city_id", "income_bracket"), b.raw("dim_city"), b.raw("dim_state"), b.raw("institutions"))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert not re.findall(r"hashpartitioning\(customer_id#\d+L?, cohort_month", plan)
+
+
+def test_dashboard_counts_a_borrower_once_per_subtotal(spark):
+    day = dt.date.fromisoformat
+    loans = [(1, 7, 1, day("2024-01-05"), 10.0, "Active"), (2, 7, 2, day("2024-01-09"), 10.0, "Active"), (3, 7, 1, day("2024-02-01"), 10.0, "Defaulted"), (4, 8, 1, None, 10.0, "Active")]
+    cube = t.risk_dashboard_cube(
+        spark.createDataFrame(loans, "loan_id long, customer_id long, institution_id long, disbursement_date date, loan_amount double, loan_status string"),
+        spark.createDataFrame([(7, 1, "Low"), (8, 1, "High")], "customer_id long, city_id long, income_bracket string"),
+        spark.createDataFrame([(1, 1)], "city_id long, state_id long"),
+        spark.createDataFrame([(1, "North")], "state_id long, region string"),
+        spark.createDataFrame([(1, "Public"), (2, "Private")], "institution_id long, institution_type string"),
+    )
+    rows = {tuple(r)[:4]: (r.total_loans, r.total_borrowers) for r in cube.collect()}
+    assert rows["All", "All", "All", "All"] == (4, 2)
+    assert rows["2024-01", "North", "All", "Low"] == (2, 1)
+    assert rows["All", "North", "Public", "All"] == (3, 2)
+    assert rows[None, "All", "Public", "All"] == (1, 1)
