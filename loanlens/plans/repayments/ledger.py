@@ -12,16 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import iso_date
+from loanlens.operators.layout import dealt_by
 from loanlens.plans.repayments.reports import (
     AS_OF, COLLECTIONS_SCHEMA, _book, ageing_bucket, days_past_due, instalment_plans, loss_given_default, paid_by_day, rupees,
 )
+from loanlens.plans.tutorial.reports import TutorialBook
 from loanlens.sources import catalog
+from loanlens.sources.book import Book
 
 IN_DEFAULT = "In default"
 
 
-def settled_instalments(plans: DataFrame, paid: DataFrame) -> DataFrame:
-    """(loan_id, instalment, settled_date): the day from which on an instalment stayed settled.
+def settled_dates(plans: DataFrame, paid: DataFrame) -> DataFrame:
+    """(loan_id, settled): for each settled instalment, in order, the day from which on it stayed settled.
 
     What a loan had received may fall again when a payment is returned.  The
     least it has from a day on only grows, and each step of it settles the
@@ -33,8 +36,8 @@ def settled_instalments(plans: DataFrame, paid: DataFrame) -> DataFrame:
     days = days.withColumn("lasting", F.greatest(F.min("received").over(later), F.lit(0)))
     covered = F.least(F.call_function("div", F.col("lasting"), F.col("emi")), F.col("tenure"))
     days = days.withColumn("covered", covered).withColumn("before", F.coalesce(F.lag("covered").over(own), F.lit(0)))
-    steps = F.sequence(F.col("before") + 1, F.col("covered"))
-    return days.where("covered > before").select("loan_id", F.explode(steps).alias("instalment"), F.col("day").alias("settled_date"))
+    passed = F.array_repeat("day", (F.col("covered") - F.col("before")).cast("int"))
+    return days.where("covered > before").groupBy("loan_id").agg(F.sort_array(F.flatten(F.collect_list(passed))).alias("settled"))
 
 
 def received_totals(paid: DataFrame) -> DataFrame:
@@ -42,12 +45,17 @@ def received_totals(paid: DataFrame) -> DataFrame:
 
 
 def instalment_ledger(loans: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Every instalment of each loan disbursed by ``as_of``: what is due, what is settled, and since when."""
+    """Every instalment of each loan disbursed by ``as_of``: what is due, what is settled, and since when.
+
+    Loans meet their payments as one row each and are only then spread over their instalments.
+    """
     plans = instalment_plans(loans).where(F.col("start") <= F.lit(as_of))
     paid = paid_by_day(payments.where(F.col("payment_date") <= F.lit(as_of)))
-    rows = plans.join(received_totals(paid), "loan_id", "left").where("tenure > 0")
-    rows = rows.select("loan_id", "start", "emi", "received", F.explode(F.sequence(F.lit(1).cast("long"), F.col("tenure"))).alias("instalment"))
-    rows = rows.join(settled_instalments(plans, paid), ["loan_id", "instalment"], "left")
+    rows = plans.where("tenure > 0").select("loan_id", "start", "emi", "tenure")
+    rows = rows.join(received_totals(paid), "loan_id", "left").join(settled_dates(plans, paid), "loan_id", "left")
+    numbers = F.explode(F.sequence(F.lit(1).cast("long"), F.col("tenure")))
+    rows = rows.select("loan_id", "start", "emi", "received", "settled", numbers.alias("instalment"))
+    rows = rows.withColumn("settled_date", F.get("settled", (F.col("instalment") - 1).cast("int")))
     due = F.add_months("start", F.col("instalment").cast("int"))
     rest = F.coalesce("received", F.lit(0)) - (F.col("instalment") - 1) * F.col("emi")
     return rows.select(
@@ -101,7 +109,9 @@ def loan_loss_provision(loans: DataFrame, payments: DataFrame, as_of: dt.date =
 
 def instalment_ledger_job(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The ledger, kept as ``loan_collections.instalment_ledger``; refunds due go to ``loan_collections.overpayments``."""
-    loans, payments = _book(spark, folder)
+    loans = TutorialBook(spark, folder).loans()
+    # Copies of a payment are for the same loan, so they meet where the loan's payments do.
+    payments = dealt_by(Book(spark, folder).raw("tutorial_repayments"), "loan_id").distinct()
     catalog.ensure_schema(spark, COLLECTIONS_SCHEMA)
     catalog.save(overpayments(loans, payments, as_of), COLLECTIONS_SCHEMA, "overpayments")
     return catalog.save(instalment_ledger(loans, payments, as_of), COLLECTIONS_SCHEMA, "instalment_ledger")

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 
@@ -87,3 +88,8 @@ def test_no_loans_and_no_payments(book):
     loans, payments = (df.limit(0) for df in book)
     for report in (r.arrears_ageing, r.delinquency_roll_rates, r.loss_given_default, r.repayment_behaviour_trends):
         assert report(loans, payments).collect() == []
+
+
+def test_instalments_are_never_shuffled(book):
+    plan = ledger.instalment_ledger(*book)._jdf.queryExecution().executedPlan().toString()
+    assert not re.findall(r"hashpartitioning\(loan_id#\d+L?, instalment", plan)
