@@ -11,10 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,15 +61,17 @@ def examples(loans: DataFrame, customers: DataFrame, cities: DataFrame, institut
 
 def train(past: DataFrame) -> PipelineModel:
     """A logistic regression over the inputs of ``past`` loans; there must be at least one."""
-    names = list(inputs())
-    codes, flags = [f"{n}_code" for n in names], [f"{n}_flags" for n in names]
-    stages = [
-        StringIndexer(inputCols=names, outputCols=codes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=False),
-        VectorAssembler(inputCols=flags, outputCol="features"),
-        LogisticRegression(regParam=0.001, maxIter=50),
-    ]
-    return Pipeline(stages=stages).fit(past)
+    texts = ", ".join(f"concat_ws('=', '{n}', {n})" for n in inputs())
+    facts = SQLTransformer(statement=f"SELECT *, array({texts}) AS facts FROM __THIS__")
+    # A few hundred values at most: all inputs are categories.
+    seen = sorted(r[0] for r in facts.transform(past).select(F.explode("facts")).distinct().collect())
+    flags = CountVectorizerModel.from_vocabulary(seen, inputCol="facts", outputCol="features")
+    encoder = PipelineModel([facts, flags])
+    # The regression reads its rows more than once; they are encoded once.
+    known = encoder.transform(past).select("label", "features").persist()
+    regression = LogisticRegression(regParam=0.001, maxIter=50).fit(known)
+    known.unpersist()
+    return PipelineModel([*encoder.stages, regression])
 
 
 def ranking_report(scored: DataFrame, model_path: str) -> DataFrame:

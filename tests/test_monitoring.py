@@ -3,6 +3,7 @@ import math
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from loanlens.plans import query_sql
 from loanlens.plans.monitoring import default_model, drift, intake
@@ -93,3 +94,15 @@ def test_default_risk_of_unseen_and_constant_inputs(spark):
     assert missing < unseen < 1 and missing < a
     safe = default_model.train(past.withColumn("label", past.label * 0))
     assert [r.default_probability for r in default_model.score(safe, new).collect()] == [0, 0, 0]
+
+
+def test_training_encodes_each_loan_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(label):
+        read.add(1)
+        return label
+
+    past = _example(spark, [(k, k % 4 == 0, "missing" if k % 2 else "a") for k in range(40)])
+    default_model.train(past.withColumn("label", F.udf(counted, "double")("label")))
+    assert read.value == 40
