repayment_behaviour_trends: list instalments after the last shuffle

Symptom: the report shuffled every instalment of every loan twice, beside the payments themselves.
Evidence: over ten copies of the sf0.1 tables (0.04 GB, 5.1 million rows) it wrote and read 479 MB of shuffle data. Two shuffles of instalments and payments together made 336 MB of that, and the largest task took 201 MB.
Fix: a loan now joins its payments as one row. What it had received holds until its next payment, so the instalments due in between are listed there, straight into the monthly sums. All running figures share one sort. Payments are still summed per loan and day first, so a loan with very many payments stays small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 849 -> 592 s, shuffle 5.45 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 3790 -> 2723 s, shuffle 33.21 -> 15.69 GB, spill 4.93 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 2617 -> 638 MB; with hot keys, at 1 GB of input CPU 732 -> 628 s, shuffle 5.10 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 705 -> 604 MB.

@@ -143,25 +143,35 @@ def loss_given_default(loans: DataFrame, payments: DataFrame, as_of: dt.date = A
 def repayment_behaviour_trends(loans: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Per month, the instalments that fell due, what was collected, and how many were settled on time.
 
-    Instalments and payments of a loan become one row per day; the running sum
-    up to a due date tells whether the instalment was settled by then.
+    A loan joins its payments as one row.  What it had received on a row's day
+    holds until the next row's, so the instalments due in between are listed
+    only there and never shuffled.  Copies of a loan count once.
     """
     day, none = F.lit(as_of), F.lit(None).cast("long")
-    plans = instalment_plans(loans)
-    # Number 0 stands for the loan itself, so that payments of unknown loans can be told apart.
-    numbers = F.sequence(F.lit(0).cast("long"), F.coalesce(instalments_due(day), F.lit(0).cast("long")))
-    due = plans.select("loan_id", "start", "emi", F.explode(numbers).alias("k"))
-    due = due.select("loan_id", F.add_months("start", F.col("k").cast("int")).alias("day"), none.alias("paid"), "k", "emi")
-    paid = paid_by_day(payments.where(F.col("payment_date") <= day)).select("loan_id", "day", "paid", none.alias("k"), none.alias("emi"))
-    days = due.unionByName(paid).groupBy("loan_id", "day").agg(F.sum("paid").alias("paid"), F.max("k").alias("k"), F.max("emi").alias("emi"))
-    own = Window.partitionBy("loan_id")
-    days = days.withColumns({
-        "known": F.max("k").over(own).isNotNull(),
-        "by_then": F.coalesce(F.sum("paid").over(own.orderBy("day")), F.lit(0)),
+    # Only a loan's own row has a tenure, so that payments of unknown loans can be told apart.
+    plans = instalment_plans(loans).select("loan_id", F.col("start").alias("day"), none.alias("paid"), "emi", "tenure")
+    paid = paid_by_day(payments.where(F.col("payment_date") <= day)).select("loan_id", "day", "paid", none.alias("emi"), none.alias("tenure"))
+    by_day = Window.partitionBy("loan_id").orderBy("day")
+    # In the same order, so that the rows are sorted once.
+    own = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = plans.unionByName(paid).withColumns({
+        "start": F.max(F.when(F.col("tenure").isNotNull(), F.col("day"))).over(own),
+        "emi": F.max("emi").over(own),
+        "tenure": F.max("tenure").over(own),
+        "by_then": F.coalesce(F.sum("paid").over(by_day), F.lit(0)),
         "by_now": F.coalesce(F.sum("paid").over(own), F.lit(0)),
-    })
-    is_due, wanted = F.col("k") > 0, F.col("k") * F.col("emi")
-    months = days.where(F.col("known") & (is_due | F.col("paid").isNotNull())).groupBy(month_key("day").alias("month")).agg(
+        "next": F.lead("day").over(by_day),
+        "place": F.row_number().over(by_day),
+    }).where(F.col("tenure").isNotNull())
+    # A loan without a readable start has one instalment, its last, in no known month.
+    undated = F.col("start").isNull() & (F.col("place") == 1) & (F.col("tenure") > 0)
+    earlier = F.when(undated, F.col("tenure") - 1).otherwise(instalments_due(F.date_sub("day", 1)))
+    days = days.withColumns({"earlier": earlier, "so_far": instalments_due(F.coalesce(F.date_sub("next", 1), day))})
+    # The first number stands for the row itself, the others for instalments.
+    days = days.select("day", "paid", "start", "emi", "by_then", "by_now", "earlier", F.explode(F.sequence("earlier", "so_far")).alias("k"))
+    is_due, wanted = F.col("k") > F.col("earlier"), F.col("k") * F.col("emi")
+    days = days.withColumns({"day": F.when(is_due, F.add_months("start", F.col("k").cast("int"))).otherwise(F.col("day")), "paid": F.when(~is_due, F.col("paid"))})
+    months = days.where(is_due | F.col("paid").isNotNull()).groupBy(month_key("day").alias("month")).agg(
         F.count_if(is_due).alias("instalments_due"),
         F.coalesce(F.sum(F.when(is_due, F.col("emi")).cast("decimal(18,0)")), F.lit(0)).alias("due"),
         F.coalesce(F.sum(F.col("paid").cast("decimal(18,0)")), F.lit(0)).alias("collected"),

@@ -93,3 +93,40 @@ def test_no_loans_and_no_payments(book):
 def test_instalments_are_never_shuffled(book):
     plan = ledger.instalment_ledger(*book)._jdf.queryExecution().executedPlan().toString()
     assert not re.findall(r"hashpartitioning\(loan_id#\d+L?, instalment", plan)
+
+
+@pytest.fixture(scope="module")
+def odd_rows(spark):
+    """Made-up rows: a copied loan, one without a readable date, one without a tenure, one without an id."""
+    loans = [
+        (1, 10, "Home", 2, 50.0, "2024-01-10", "Active", None),
+        (1, 10, "Home", 2, 50.0, "2024-01-10", "Active", None),
+        (2, 20, "Home", 3, 10.0, "soon", "Active", None),
+        (3, 30, "Auto", None, 10.0, "2024-01-10", "Active", None),
+        (None, 40, "Auto", 1, 20.0, "2024-02-10", "Active", None),
+    ]
+    day = dt.date.fromisoformat
+    payments = [
+        (1, 1, day("2024-01-05"), 50.0),  # before the loan was disbursed
+        (2, 2, day("2024-02-01"), 30.0),
+        (3, None, day("2024-02-15"), 20.0),
+        (4, 99, day("2024-02-15"), 7.0),
+        (5, 1, None, 7.0),
+    ]
+    return spark.createDataFrame(loans, LOANS), spark.createDataFrame(payments, PAYMENTS)
+
+
+def test_behaviour_over_odd_rows(odd_rows):
+    assert [tuple(x) for x in r.repayment_behaviour_trends(*odd_rows, dt.date(2024, 5, 31)).collect()] == [
+        (None, 1, 10.0, 0.0, 0, 1, 0.0),
+        ("2024-01", 0, 0.0, 50.0, 0, 0, None),
+        ("2024-02", 1, 50.0, 50.0, 1, 1, 100.0),
+        ("2024-03", 2, 70.0, 0.0, 1, 1, 50.0),
+    ]
+
+
+@pytest.mark.parametrize("report", [r.repayment_behaviour_trends], ids=lambda f: f.__name__)
+def test_loans_are_spread_over_months_after_the_last_shuffle_by_loan(book, report):
+    plan = report(*book)._jdf.queryExecution().executedPlan().toString()
+    # The plan's last step comes first.
+    assert 0 < plan.index("Generate explode") < plan.index("hashpartitioning(loan_id")
