delinquency_roll_rates: list month ends after the last shuffle

Symptom: the report shuffled one row for every loan and month end twice, beside the payments themselves.
Evidence: over ten copies of the sf0.1 tables (0.04 GB, 5.1 million rows) it wrote and read 385 MB of shuffle data. The rows of month ends and payments made 310 MB of that, and the largest task took 218 MB.
Fix: a loan now has a row only for the month of its disbursement and for months with payments. What it had received holds until the next such month, so the month ends in between are listed there, straight into the counts of moves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 743 -> 716 s, shuffle 4.79 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 805 -> 671 MB; at 6 GB of input CPU 3538 -> 2967 s, shuffle 29.31 -> 15.57 GB, spill 3.86 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 2953 -> 671 MB; with hot keys, at 1 GB of input CPU 745 -> 572 s, shuffle 4.63 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 805 -> 638 MB.

@@ -91,24 +91,36 @@ def unmatched_payments(loans: DataFrame, payments: DataFrame) -> DataFrame:
 def delinquency_roll_rates(loans: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """How many loans moved from each ageing bucket to each other one between month ends.
 
-    Every loan has one row per month end since disbursement, to which its
-    payments of that month are added; the running sum is what it had paid by then.
+    A loan has one row for the month of its disbursement and one for each month
+    with payments.  What it had received by then holds until the next of them, so
+    the month ends in between are listed only there and never shuffled.
     """
     last = (as_of + dt.timedelta(days=1)).replace(day=1) - dt.timedelta(days=1)
-    plans = instalment_plans(loans).where(F.col("start") <= F.lit(last))
-    ends = F.transform(F.sequence(F.trunc("start", "month"), F.lit(last.replace(day=1)), F.expr("interval 1 month")), F.last_day)
     none = F.lit(None)
-    grid = plans.select("loan_id", F.explode(ends).alias("day"), F.lit(0).cast("long").alias("paid"), "start", "emi", "tenure")
+    plans = instalment_plans(loans).where(F.col("start") <= F.lit(last))
+    plans = plans.select("loan_id", F.last_day("start").alias("day"), F.lit(0).cast("long").alias("paid"), "start", "emi", "tenure")
     paid = payments.where(F.col("payment_date") <= F.lit(last)).select(
         "loan_id", F.last_day("payment_date").alias("day"), paise("amount_paid").alias("paid"),
         none.cast("date").alias("start"), none.cast("long").alias("emi"), none.cast("long").alias("tenure"),
     )
-    months = grid.unionByName(paid).groupBy("loan_id", "day").agg(F.sum("paid").alias("paid"), *(F.max(c).alias(c) for c in ("start", "emi", "tenure")))
+    months = plans.unionByName(paid).groupBy("loan_id", "day").agg(F.sum("paid").alias("paid"), *(F.max(c).alias(c) for c in ("start", "emi", "tenure")))
     by_loan = Window.partitionBy("loan_id").orderBy("day")
-    states = months.withColumn("received", F.sum("paid").over(by_loan)).where(F.col("start").isNotNull())
-    states = states.withColumn("late", days_past_due(F.col("day"))).withColumn("to_bucket", ageing_bucket("late"))
-    moves = states.withColumn("from_bucket", F.lag("to_bucket").over(by_loan)).where(F.col("from_bucket").isNotNull())
-    counts = moves.groupBy(month_key("day").alias("month"), "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    months = months.withColumns({
+        "received": F.sum("paid").over(by_loan),
+        **{c: F.max(c).over(by_loan) for c in ("start", "emi", "tenure")},
+        "next": F.lead("day").over(by_loan),
+    })
+    known = ("received", "start", "emi", "tenure")
+    months = months.withColumns({f"{c}_before": F.lag(c).over(by_loan) for c in known})
+    until = F.coalesce(F.add_months(F.trunc("next", "month"), -1), F.lit(last.replace(day=1)))
+    ends = F.transform(F.sequence(F.trunc("day", "month"), until, F.expr("interval 1 month")), F.last_day)
+    states = months.where(F.col("start").isNotNull()).select("day", *known, *(f"{c}_before" for c in known), F.explode(ends).alias("end"))
+    states = states.withColumn("late", days_past_due(F.col("end"))).withColumn("to_bucket", ageing_bucket("late"))
+    # At the month end before a row's first one, the loan stood as in the row before; none stands for a loan not yet disbursed.
+    states = states.withColumns({c: F.when(F.col("end") == F.col("day"), F.col(f"{c}_before")).otherwise(F.col(c)) for c in known})
+    moves = states.where(F.col("start").isNotNull()).withColumn("late", days_past_due(F.last_day(F.add_months("end", -1))))
+    moves = moves.withColumn("from_bucket", ageing_bucket("late"))
+    counts = moves.groupBy(month_key("end").alias("month"), "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
     # One row per month and pair of buckets is left here.
     before = F.sum("loans").over(Window.partitionBy("month", "from_bucket"))
     return counts.withColumn("roll_rate_pct", pct("loans", before)).orderBy("month", "from_bucket", "to_bucket")

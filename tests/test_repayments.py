@@ -125,7 +125,20 @@ def test_behaviour_over_odd_rows(odd_rows):
     ]
 
 
-@pytest.mark.parametrize("report", [r.repayment_behaviour_trends], ids=lambda f: f.__name__)
+def test_roll_rates_over_odd_rows(odd_rows):
+    assert [tuple(x) for x in r.delinquency_roll_rates(*odd_rows, dt.date(2024, 5, 31)).collect()] == [
+        ("2024-02", "Current", "Current", 1, 100.0),
+        ("2024-02", "Paid off", "Paid off", 1, 100.0),
+        ("2024-03", "Current", "1-30", 1, 100.0),
+        ("2024-03", "Paid off", "Paid off", 2, 100.0),
+        ("2024-04", "1-30", "31-60", 1, 100.0),
+        ("2024-04", "Paid off", "Paid off", 2, 100.0),
+        ("2024-05", "31-60", "61-90", 1, 100.0),
+        ("2024-05", "Paid off", "Paid off", 2, 100.0),
+    ]
+
+
+@pytest.mark.parametrize("report", [r.repayment_behaviour_trends, r.delinquency_roll_rates], ids=lambda f: f.__name__)
 def test_loans_are_spread_over_months_after_the_last_shuffle_by_loan(book, report):
     plan = report(*book)._jdf.queryExecution().executedPlan().toString()
     # The plan's last step comes first.
