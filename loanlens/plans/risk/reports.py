customer_risk_report: the data check no longer shuffles whole loans

Symptom: the report moved every loan again to check its input, though its snapshot held no copies any more.
Evidence: over ten copies of the sf0.1 tables (0.10 GB, 4.8 million rows) the report wrote and read 348 MB of shuffle data. Collapsing copies a second time made 82 MB of that, and grouping loans by borrower with their amounts another 64 MB.
Fix: the data check can be told that its loans are distinct. It counts borrowers from their ids and default flags alone; the number and range of loans are summed up without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 576 s, shuffle 3.54 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 3793 -> 2513 s, shuffle 24.27 -> 13.87 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 870 -> 581 s, shuffle 3.31 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -37,22 +37,23 @@ def borrowers(loans: DataFrame, customers: DataFrame) -> DataFrame:
     return per_borrower(loans).join(customers, "customer_id")
 
 
-def data_check(raw_loans: DataFrame) -> DataFrame:
+def data_check(raw_loans: DataFrame, distinct: bool = False) -> DataFrame:
     """Loan count, borrowers (reported twice), loan range, borrowers with a default.
 
-    Copies are collapsed and loans reduced to borrowers, so nothing is left to count as distinct.
+    Copies are collapsed unless the loans are known to be ``distinct``.  Borrowers
+    are counted by grouping them, without their loans' ids and amounts.
     """
-    borrowers = raw_loans.select("loan_id", "customer_id", "loan_amount", "loan_status").distinct().groupBy("customer_id").agg(
-        F.count("loan_id").alias("_n"), F.min("loan_amount").alias("_min"), F.max("loan_amount").alias("_max"), F.max(defaulted()).alias("_d")
-    )
-    return borrowers.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_loans"),
-        F.count("customer_id").cast("long").alias("unique_customers"),
-        F.count("customer_id").cast("long").alias("customers_with_loans"),
-        F.min("_min").alias("min_loan"),
-        F.max("_max").alias("max_loan"),
-        F.count(F.when(F.col("_d"), F.col("customer_id"))).cast("long").alias("customers_with_defaults"),
+    loans = raw_loans.select("loan_id", "customer_id", "loan_amount", "loan_status")
+    loans = loans if distinct else loans.distinct()
+    totals = loans.agg(F.count("loan_id").alias("total_loans"), F.min("loan_amount").alias("min_loan"), F.max("loan_amount").alias("max_loan"))
+    people = loans.groupBy("customer_id").agg(F.max(defaulted()).alias("_d")).agg(
+        F.count("customer_id").alias("unique_customers"),
+        F.count("customer_id").alias("customers_with_loans"),
+        F.count(F.when(F.col("_d"), F.col("customer_id"))).alias("customers_with_defaults"),
     )
+    # One row each, which fill each other's gaps.
+    columns = ("total_loans", "unique_customers", "customers_with_loans", "min_loan", "max_loan", "customers_with_defaults")
+    return totals.unionByName(people, allowMissingColumns=True).agg(*(F.max(c).alias(c) for c in columns))
 
 
 def _segment_rate(grouped_rows: DataFrame, keys, extra=()) -> DataFrame:

@@ -68,7 +68,7 @@ def customer_risk_report(spark: SparkSession, folder: str, schema: str = REPORT_
         spark,
         schema,
         [
-            ("risk_data_check", risk.data_check(loans)),
+            ("risk_data_check", risk.data_check(loans, distinct=True)),
             ("risk_by_credit_score", risk.by_credit_score(b)),
             ("risk_by_age", risk.by_age(b)),
             ("risk_by_income", risk.by_income(b)),

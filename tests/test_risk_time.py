@@ -32,3 +32,20 @@ def test_matches_sql(spark, scale, name, job, ordered):
     folder = sf_dir(scale)
     ok, why = compare(job(spark, folder), query_sql(name), folder, ordered)
     assert ok, why
+
+
+LOANS = "loan_id long, customer_id long, loan_status string, loan_amount double"
+
+
+def test_data_check_of_copies_gaps_and_no_loans(spark):
+    # Made-up rows: a copied loan, one without a borrower, one without a status and an amount, one without an id.
+    loans = spark.createDataFrame([(1, 10, "Defaulted", 5.0)] * 2 + [(2, None, "Defaulted", 7.0), (3, 10, None, None), (None, 11, "Active", 1.0)], LOANS)
+    assert [tuple(x) for x in r.data_check(loans).collect()] == [(3, 2, 2, 1.0, 7.0, 1)]
+    assert [tuple(x) for x in r.data_check(loans.limit(0)).collect()] == [(0, 0, 0, None, None, 0)]
+
+
+def test_data_check_shuffles_no_loans_that_are_distinct(spark):
+    loans = spark.createDataFrame([(1, 10, "Defaulted", 5.0), (2, 10, "Active", 7.0)], LOANS)
+    checked = r.data_check(loans, distinct=True)
+    assert [tuple(x) for x in checked.collect()] == [(2, 1, 1, 5.0, 7.0, 1)]
+    assert "hashpartitioning(loan_id" not in checked._jdf.queryExecution().executedPlan().toString()
