customer_risk_report: the priority list takes the borrowers as already joined

Symptom: the report grouped defaulted loans by borrower and joined the customers a second time for its collection priority list.
Evidence: over ten copies of the sf0.1 tables (0.10 GB, 4.8 million rows) the report wrote and read 221 MB of shuffle data. This second grouping and join made 16 MB of that, with a sort of all customers.
Fix: customer_priority now takes borrowers joined to their loan figures, as the segment reports do, and the study gives it the ones it keeps anyway. Called alone, risk_customer_priority still filters defaulted loans first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 576 s, shuffle 3.54 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 3793 -> 2513 s, shuffle 24.27 -> 13.87 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 870 -> 581 s, shuffle 3.31 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -128,19 +128,15 @@ def by_employment_income(b: DataFrame, as_published: bool = False) -> DataFrame:
     )
 
 
-def customer_priority(defaulted_loans: DataFrame, customers: DataFrame, n: int = 50) -> DataFrame:
+def customer_priority(b: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` borrowers with defaults scoring highest for collection.
 
     priority = 2 * defaults + defaulted amount / 1e5 + (800 - credit score) / 10.
     """
-    per = defaulted_loans.where(defaulted()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).cast("long").alias("default_count"),
-        F.sum(money("loan_amount")).alias("_amount"),
-    )
-    scored = per.join(customers.select("customer_id", "cibil_score"), "customer_id").select(
+    scored = b.where(F.col("n_defaulted") > 0).select(
         "customer_id",
-        "default_count",
-        F.col("_amount").cast("double").alias("total_default_amount"),
+        F.col("n_defaulted").alias("default_count"),
+        F.col("defaulted_amount").cast("double").alias("total_default_amount"),
         F.col("cibil_score").alias("min_cibil_score"),
     )
     scored = scored.withColumn(
@@ -198,4 +194,4 @@ def risk_by_employment_income_as_published(spark: SparkSession, folder: str) ->
 
 def risk_customer_priority(spark: SparkSession, folder: str) -> DataFrame:
     book = Book(spark, folder)
-    return customer_priority(book.loans(*_LOAN_COLS), book.customers("cibil_score"))
+    return customer_priority(borrowers(book.loans(*_LOAN_COLS).where(defaulted()), book.customers("cibil_score")))

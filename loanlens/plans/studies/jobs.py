@@ -73,7 +73,7 @@ def customer_risk_report(spark: SparkSession, folder: str, schema: str = REPORT_
             ("risk_by_age", risk.by_age(b)),
             ("risk_by_income", risk.by_income(b)),
             ("risk_by_employment_income", risk.by_employment_income(b)),
-            ("risk_customer_priority", risk.customer_priority(loans, customers)),
+            ("risk_customer_priority", risk.customer_priority(b)),
         ],
     )
     return spark.table(catalog.qualified(schema, "risk_customer_priority")).orderBy(

@@ -49,3 +49,16 @@ def test_data_check_shuffles_no_loans_that_are_distinct(spark):
     checked = r.data_check(loans, distinct=True)
     assert [tuple(x) for x in checked.collect()] == [(2, 1, 1, 5.0, 7.0, 1)]
     assert "hashpartitioning(loan_id" not in checked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_priority_list_takes_joined_borrowers_as_they_are(spark):
+    # Made-up rows: defaults without an amount, without a borrower and of an unknown one; a borrower without a score.
+    loans = spark.createDataFrame([
+        (1, 10, "Defaulted", 5.0), (2, 10, "Defaulted", None), (3, 11, "Active", 9.0),
+        (4, None, "Defaulted", 7.0), (5, 12, "Defaulted", None), (6, 99, "Defaulted", 1.0),
+    ], LOANS)
+    customers = spark.createDataFrame([(10, 700), (11, 500), (12, None)], "customer_id long, cibil_score long")
+    listed = r.customer_priority(r.borrowers(loans, customers).checkpoint())
+    assert [tuple(x) for x in listed.collect()] == [(10, 2, 5.0, 700, 14.00005), (12, 1, None, None, None)]
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
